@@ -252,7 +252,8 @@ def profile_reconciliation(spark: SparkSession, tables_dir: str, pointer_file: s
 
 
 def file_month_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return strict.file_month_subtotals(raw_trips(spark, tables_dir), file_col=SOURCE_FILE)
+    subtotals = strict.file_month_subtotals(raw_trips(spark, tables_dir), file_col=SOURCE_FILE)
+    return subtotals.select(SOURCE_FILE, "month", "total")
 
 
 def merge_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
