@@ -45,14 +45,16 @@ def strip_time(c) -> Column:
     return F.regexp_replace(_col(c), CLOCK_TIME, "")
 
 
-def _parts(text: Column, pattern: str, n: int):
-    return [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, n + 1)]
+def _parts(text: Column, n: int):
+    """The first ``n`` digit runs of ``text`` as integers (one split instead of n regex matches)."""
+    pieces = F.split(text, r"[^0-9]+", -1)
+    return [F.get(pieces, i).try_cast("int") for i in range(n)]
 
 
 def date_of_text(c) -> Column:
     """A 'year-M-d' text (four-digit year, one- or two-digit month and day) as a valid date, else null."""
     t = _col(c)
-    y, m, d = _parts(t, _DATE, 3)
+    y, m, d = _parts(t, 3)
     ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
     return F.when(t.rlike(_DATE), ts.cast("date"))
 
@@ -68,7 +70,7 @@ def year_of_text(c) -> Column:
 
 
 def _timestamp(t: Column, pattern: str) -> Column:
-    y, mo, d, h, mi, s = _parts(t, pattern, 6)
+    y, mo, d, h, mi, s = _parts(t, 6)
     valid = t.rlike(pattern) & (h <= 23) & (mi <= 59) & (s <= 59)
     return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates, numbers
+from tripmeter.sources.paths import load
 from tripmeter.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, TRIP_FIELDS, TYPED_FIELD_TYPES
 from pyspark.sql import types as T
 
@@ -31,9 +32,7 @@ def read_raw_trip_files(spark: SparkSession, paths) -> DataFrame:
 
     A glob that matches no file fails with Spark's path-not-found error.
     """
-    if isinstance(paths, str):
-        paths = [paths]
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(RAW_TRIP_SCHEMA).csv(list(paths))
+    df = load(spark.read.schema(RAW_TRIP_SCHEMA), paths, "csv", **CSV_READ_OPTIONS)
     return df.select(*TRIP_FIELDS, F.col("_metadata.file_name").alias(SOURCE_FILE))
 
 
