@@ -27,6 +27,7 @@ CASES = [
     (trips.company_monthly_cash_totals, trips_sql.COMPANY_MONTHLY_CASH_TOTALS, False),
     (trips.threshold_sensitivity, trips_sql.THRESHOLD_SENSITIVITY, False),
     (trips.count_trips, trips_sql.COUNT_TRIPS, False),
+    (trips.normalized_cash_totals, trips_sql.NORMALIZED_CASH_TOTALS, True),
     (trips.parse_error_counts, trips_sql.PARSE_ERROR_COUNTS, False),
     (trips.data_quality_by_file, trips_sql.DATA_QUALITY_BY_FILE, False),
     (trips.duplicate_trip_rows, trips_sql.DUPLICATE_TRIP_ROWS, False),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.fixtures import (
+from tests.edge_rows import (
     BAD_START_CASH,
     EDGE_ROWS,
     NAN_MILES,

@@ -3,7 +3,7 @@
 import os
 import shutil
 
-from tests.fixtures import EDGE_ROWS, NAN_MILES, write_trip_file
+from tests.edge_rows import EDGE_ROWS, NAN_MILES, write_trip_file
 from tripmeter.plans import files, ingest
 
 from tripmeter.streaming import feed as feed_stream

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmeter.functions import globs
 from tripmeter.operators import run_stats
 from tripmeter.sources import feed, pointers, run_logs, trip_files
-from tests.fixtures import EDGE_ROWS, write_trip_file
+from tests.edge_rows import EDGE_ROWS, write_trip_file
 
 # Made-up run logs covering the layouts seen in practice.
 PY2_LOG = (

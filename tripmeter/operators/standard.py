@@ -293,3 +293,25 @@ def sampled_monthly_cash_totals(raw: DataFrame, fraction: float = 0.1, seed: int
             F.count(F.lit(1)).alias("sampled_trips"),
         )
     )
+
+
+def normalized_cash_totals(raw: DataFrame, miles: float = MILES, seconds: int = SECONDS) -> DataFrame:
+    """Monthly cash totals when near-variants of 'Cash' count too, beside the exact-match totals.
+
+    A payment type counts when, trimmed of white space (no-break space included) and lower-cased,
+    it is 'cash'. ``exact_total`` is the flagship total (exact 'Cash' only; null when the month has
+    no exact match or only missing totals), ``normalized_total`` adds the variants, and
+    ``variant_trips`` counts the qualifying trips that only the normalized test accepts.
+    """
+    normalized = F.lower(F.regexp_replace("payment_type", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    exact = F.col("payment_type") == F.lit(PAYMENT)
+    trips = filter_duration(filter_distance(raw, miles), seconds).where(normalized == F.lit("cash"))
+    return sort_by_month(
+        trips.select(start_month().alias("month"), total_number().alias("total"), exact.alias("exact"))
+        .groupBy("month")
+        .agg(
+            F.sum(F.when(F.col("exact"), F.col("total"))).alias("exact_total"),
+            F.sum("total").alias("normalized_total"),
+            F.count_if(~F.col("exact")).alias("variant_trips"),
+        )
+    )

@@ -136,6 +136,10 @@ def sampled_monthly_cash_totals(spark: SparkSession, tables_dir: str, fraction:
     return standard.sampled_monthly_cash_totals(raw_trips(spark, tables_dir), fraction)
 
 
+def normalized_cash_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return standard.normalized_cash_totals(raw_trips(spark, tables_dir))
+
+
 def count_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_trips(spark, tables_dir).agg(F.count(F.lit(1)).alias("trips"))
 

@@ -252,3 +252,12 @@ FROM (SELECT *, {lenient('trip_total')} AS t,
              {lenient('fare')} + {lenient('tips')} + {lenient('tolls')} + {lenient('extras')} AS p
       FROM taxi_trips)
 WHERE t IS NOT NULL AND p IS NOT NULL AND abs(t - p) > 0.005"""
+
+NORMALIZED_CASH_TOTALS = rf"""
+SELECT m AS month, CAST(sum(CASE WHEN payment_type = 'Cash' THEN amount END) AS DOUBLE) AS exact_total,
+       CAST(sum(amount) AS DOUBLE) AS normalized_total,
+       count(*) FILTER (WHERE payment_type <> 'Cash')::BIGINT AS variant_trips
+FROM ({_NUMBERS})
+WHERE lower(regexp_replace(payment_type, '^[\s\x{{00A0}}]+|[\s\x{{00A0}}]+$', '', 'g')) = 'cash'
+  AND miles_n > 1.0 AND secs_n > 60
+GROUP BY m ORDER BY m NULLS FIRST"""
