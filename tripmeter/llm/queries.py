@@ -1,11 +1,56 @@
-"""The corpus jobs over whole tables of a folder, one summary row per document or conversation."""
+"""The corpus jobs over whole tables of a folder, one summary row per document or piece."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmeter.llm import repeated_passages, tables
+from tripmeter.llm import exact_duplicates as exact
+from tripmeter.llm import (
+    fingerprints,
+    mixing,
+    near_duplicates,
+    packing,
+    repeated_lines,
+    repeated_passages,
+    secret_scan,
+    tables,
+    tokens,
+    toxicity,
+)
+
+TOKENIZER = "byte_bpe_50k.json"
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
+    return near_duplicates.near_duplicates(tables.documents(spark, tables_dir), percent=75)
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of equal texts, the newer half of the table arriving on top of the older."""
+    return exact.exact_duplicates(*exact.split_by_age(tables.documents(spark, tables_dir)))
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the known formats, and all spans with the models' finds."""
+    found = secret_scan.secret_spans(tables.documents(spark, tables_dir))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(secret_scan.span_list(F.col("known")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_list(F.concat("known", "random")).alias("spans"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it stays when half of the text is replaced."""
+    return fingerprints.with_edits(tables.documents(spark, tables_dir))
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,3 +63,44 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def sources_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    mix = mixing.mixed(tables.documents(spark, tables_dir), weights=(5, 2, 1), share=1.5, most_copies=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_packed(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens.
+
+    The tokenizer file defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    return packed_pieces(tables.documents(spark, tables_dir), tokenizer_path)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = tokens.token_pieces(docs, path, length=2048)
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.packed(tables.stored(checked, "pieces"), capacity=2048).withColumn("doc_id", tables.original_id())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labelled documents outside a held-out fifth."""
+    docs = tables.documents(spark, tables_dir)
+    scores = toxicity.fitted(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")).scores(docs)
+    return scores.select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when lines that ten or more documents share are dropped."""
+    kept = repeated_lines.without_shared_lines(tables.documents(spark, tables_dir), min_documents=10)
+    return kept.select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+    )
