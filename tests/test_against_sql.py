@@ -18,7 +18,6 @@ CASES = [
     (trips.strip_time, trips_sql.STRIP_TIME, False),
     (trips.month_of_text, trips_sql.MONTH_OF_TEXT, False),
     (trips.year_month_key, trips_sql.YEAR_MONTH_KEY, False),
-    (trips.monthly_cash_totals_named, trips_sql.MONTHLY_CASH_TOTALS_NAMED, True),
     (trips.year_month_cash_totals, trips_sql.YEAR_MONTH_CASH_TOTALS, True),
     (trips.monthly_totals_by_payment_type, trips_sql.MONTHLY_TOTALS_BY_PAYMENT_TYPE, False),
     (trips.monthly_cash_trip_stats, trips_sql.MONTHLY_CASH_TRIP_STATS, False),

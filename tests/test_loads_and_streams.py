@@ -3,7 +3,12 @@
 import os
 import shutil
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.edge_rows import EDGE_ROWS, NAN_MILES, write_trip_file
+from tripmeter.functions import csvline
+from tripmeter.operators import strict
 from tripmeter.plans import files, ingest
 
 from tripmeter.streaming import feed as feed_stream
@@ -112,3 +117,77 @@ def test_imputed_job_writes_a_run_log(spark, scratch):
     assert table["total_seconds"] is not None
 
 
+def test_redelivered_files_lose_their_old_rows(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    path = write_trip_file(folder, "feed_2016_01_00000.csv", EDGE_ROWS)
+    write_trip_file(folder, "feed_2016_02_00000.csv", EDGE_ROWS[:3])
+    with open(path) as file:
+        header = file.readline()
+    with open(path, "a") as out:
+        out.write("<<< transfer interrupted >>>\n")
+    table, quarantine, typed = (os.path.join(scratch, n) for n in ("t", "q", "typed"))
+    ingest.ingest_feed(spark, folder, table, quarantine)
+    ingest.load_trip_files(spark, folder + "/feed_2016_02*.csv", typed)
+    assert ingest.read_quarantine(spark, quarantine).count() > 0
+    # The first file comes again with its header only, the second with two columns swapped.
+    with open(path, "w") as out:
+        out.write(header)
+    ingest.ingest_feed(spark, path, table, quarantine)
+    assert {r["file_name"] for r in ingest.read_feed_table(spark, table).collect()} == {"feed_2016_02_00000.csv"}
+    assert ingest.read_quarantine(spark, quarantine).where("file_name like '%_01_%'").count() == 0
+    second = os.path.join(folder, "feed_2016_02_00000.csv")
+    with open(second) as file:
+        lines = file.read().replace("trip_seconds,trip_miles", "trip_miles,trip_seconds")
+    with open(second, "w") as out:
+        out.write(lines)
+    ingest.ingest_feed(spark, second, table, quarantine)
+    assert ingest.read_feed_table(spark, table).count() == 0
+    assert [r["line_no"] for r in ingest.read_quarantine(spark, quarantine).collect()] == [1]
+    with pytest.raises(Exception, match="trip_miles"):
+        files.monthly_cash_totals(spark, second).collect()
+    with open(second, "w") as out:
+        out.write(header)
+    ingest.load_trip_files(spark, second, typed)
+    assert ingest.read_trip_table(spark, typed).count() == 0
+
+
+def test_streams_read_late_files(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    result, table, quarantine = (os.path.join(scratch, n) for n in ("result", "t", "q"))
+    for name, age_days in (("feed_2016_02_00000.csv", 0), ("feed_2016_01_00000.csv", 20)):
+        path = write_trip_file(landing, name, EDGE_ROWS)
+        then = os.path.getmtime(path) - age_days * 86400
+        os.utime(path, (then, then))
+        trip_stream.start_monthly_cash_totals(spark, landing, result, scratch + "/c1").awaitTermination()
+        feed_stream.start_feed_ingest(spark, landing, table, quarantine, scratch + "/c2").awaitTermination()
+    batch = files.monthly_cash_totals(spark, landing).collect()
+    assert trip_stream.read_monthly_totals(spark, result).collect() == batch
+    assert ingest.read_feed_table(spark, table).groupBy("file_name").count().count() == 2
+
+
+def test_strict_jobs_fail_whatever_is_read(spark):
+    schema = ", ".join(f"{name} string" for name in ("file_name", "trip_start_timestamp", "trip_miles"))
+    schema += ", trip_seconds string, trip_total string, payment_type string"
+    good = ("f", "2016-3-7 08:15:00", "2", "61", "5.5", "Cash")
+    bad = ("f", "NULL", "2", "61", "5.5", "Cash")
+    clean = spark.createDataFrame([good], schema)
+    dirty = spark.createDataFrame([good, bad], schema)
+    for job in (lambda df: strict.monthly_cash_totals_strict(spark, df), strict.require_start_timestamps):
+        assert job(clean).count() in (1, 12)
+        first = job(dirty).columns[0]
+        for read in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select(first).collect()):
+            with pytest.raises(Exception, match="unreadable trip start"):
+                read(job(dirty))
+    assert strict.monthly_cash_totals_strict(spark, clean).where("month = 3").first()["total"] == 5.5
+
+
+def test_a_line_of_many_quoted_fields_is_only_long(spark):
+    line = ",".join(['"1,5"'] * 20_000)
+    fields = csvline.split_fields("line")
+    sizes = spark.createDataFrame([(line,), ('a,"b,""c""",d',)], "line string").select(F.size(fields)).collect()
+    assert sorted(r[0] for r in sizes) == [3, 20_000]
+
+
+def test_run_logs_hold_no_passwords():
+    # The password is made up for the test.
+    assert files.redacted([("spark.ssl.keyPassword", "hunter2"), ("a", "b")])[0][1] == "(redacted)"

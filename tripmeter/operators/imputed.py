@@ -68,19 +68,6 @@ def take_rows(df: DataFrame, n: int = 12) -> DataFrame:
     return df.limit(n)
 
 
-def group_trips_by_month(clean: DataFrame) -> DataFrame:
-    """Qualifying cleaned trips gathered into one array per month.
-
-    The array of a month holds every qualifying trip of that month, so its size grows with the
-    data; use it on bounded inputs (a file, a day), not on a whole multi-year table.
-    """
-    q = qualifying_clean_trips(clean)
-    return q.groupBy("month").agg(
-        F.collect_list(F.struct("seconds", "miles", "total", "payment")).alias("trips"),
-        F.count(F.lit(1)).alias("trip_count"),
-    )
-
-
 def month_or_default(typed_start: DataFrame, default: int = DEFAULT_MONTH) -> DataFrame:
     """Raw start text beside its typed month, or ``default`` when the start cannot be read."""
     return typed_start.select(

@@ -43,12 +43,13 @@ def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
 def data_quality_by_file(raw: DataFrame) -> DataFrame:
     """Per source file: rows, repeated rows and the five type-failure counts.
 
-    Identical rows are first collapsed with their count (map-side, so a row copied many times costs
-    little), then the per-file totals are summed; no file is ever gathered in one place.
+    Rows count as repeated when their digests over all columns agree. Equal rows are first collapsed
+    with their count (map-side, so a row copied many times costs little), then the per-file totals are
+    summed; only digests and error flags are shuffled, and no file is gathered in one place.
     """
-    cols = raw.columns
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    weighted = distinct_rows.select(SOURCE_FILE, "n", *_error_flags())
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256)).alias("digest")
+    flagged = raw.select(SOURCE_FILE, digest, *_error_flags())
+    weighted = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("n"))
     return weighted.groupBy(SOURCE_FILE).agg(
         F.sum("n").alias("rows"),
         (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),

@@ -284,9 +284,9 @@ def sampled_monthly_cash_totals(raw: DataFrame, fraction: float = 0.1, seed: int
 
     ``sampled_trips`` is the number of sampled qualifying trips behind each estimate.
     """
-    sample = raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = qualifying_trips(raw).sample(withReplacement=False, fraction=fraction, seed=seed)
     return sort_by_month(
-        _by_month(qualifying_trips(sample))
+        _by_month(sample)
         .groupBy("month")
         .agg(
             (F.sum("total") / F.lit(fraction)).alias("total"),

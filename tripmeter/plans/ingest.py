@@ -3,6 +3,8 @@
 Tables are Parquet data sets partitioned by the delivered file's name and written with dynamic
 partition overwrite: a load rewrites exactly the partitions of the files it carries, so loading
 the same files twice, or in any grouping, leaves the same table, and other files are untouched.
+Every loaded file also writes one row with nothing but its name, which readers leave out; without it,
+a corrected file that has no rows any more would keep its old ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +12,36 @@ from pyspark.sql import functions as F
 
 from tripmeter.schema import SOURCE_FILE, TRIP_FIELDS, TRIP_HEADER
 from tripmeter.sources import feed, trip_files
+from tripmeter.sources.paths import load
 from tripmeter.functions import csvline
 
 
-def replace_partitions(df: DataFrame, table_path: str, partition_col: str) -> None:
-    """Write ``df`` into ``table_path``, replacing only the partitions present in ``df``."""
+LOADED = "loaded"
+
+
+def replace_files(df: DataFrame, files: DataFrame, table_path: str, file_col: str) -> None:
+    """Write ``df`` into ``table_path``, replacing all rows of the files named in ``files``."""
+    marks = files.select(F.col(file_col), F.lit(True).alias(LOADED)).distinct()
     (
-        df.write.mode("overwrite")
+        df.withColumn(LOADED, F.lit(False))
+        .unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(file_col)
         .parquet(table_path)
     )
 
 
 def load_trip_files(spark: SparkSession, paths, table_path: str) -> None:
     """Load headed trip CSV files into the typed trip table, replacing those files' rows."""
-    replace_partitions(trip_files.read_typed_trip_files(spark, paths), table_path, SOURCE_FILE)
+    lines = load(spark.read, paths, "text")
+    files = lines.select(F.col("_metadata.file_name").alias(SOURCE_FILE))
+    replace_files(trip_files.read_typed_trip_files(spark, paths), files, table_path, SOURCE_FILE)
 
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed trip table: ``source_file`` and the 20 typed fields."""
-    return spark.read.parquet(table_path).select(SOURCE_FILE, *TRIP_FIELDS)
+    return spark.read.parquet(table_path).where(~F.col(LOADED)).select(SOURCE_FILE, *TRIP_FIELDS)
 
 
 def bad_headers(lines: DataFrame) -> DataFrame:
@@ -42,13 +53,17 @@ def bad_headers(lines: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Parse feed lines; write typed records and quarantined lines, replacing those files' rows.
 
-    A record is a data line with exactly 20 CSV fields. Every other non-blank data line goes to
-    quarantine, and so does a header line that does not name the 20 fields in order.
+    A record is a data line with exactly 20 CSV fields; every other non-blank data line goes to
+    quarantine. A file whose header doesn't name the 20 fields in order can't be read by position:
+    none of its records are loaded, and its header line alone goes to quarantine.
     """
-    records = trip_files.typed_trips(feed.wellformed_records(lines), keep=("file_name", "line_no"))
-    quarantine = feed.quarantined_lines(lines).unionByName(bad_headers(lines))
-    replace_partitions(records, table_path, "file_name")
-    replace_partitions(quarantine, quarantine_path, "file_name")
+    rejected = bad_headers(lines)
+    readable = lines.join(rejected.select("file_name"), "file_name", "left_anti")
+    records = trip_files.typed_trips(feed.wellformed_records(readable), keep=("file_name", "line_no"))
+    quarantine = feed.quarantined_lines(readable).unionByName(rejected)
+    files = lines.where("line_no = 1")
+    replace_files(records, files, table_path, "file_name")
+    replace_files(quarantine, files, quarantine_path, "file_name")
 
 
 def ingest_feed(spark: SparkSession, feed_paths, table_path: str, quarantine_path: str) -> None:
@@ -58,8 +73,8 @@ def ingest_feed(spark: SparkSession, feed_paths, table_path: str, quarantine_pat
 
 def read_feed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed feed table: ``file_name``, ``line_no`` and the 20 typed fields."""
-    return spark.read.parquet(table_path).select("file_name", "line_no", *TRIP_FIELDS)
+    return spark.read.parquet(table_path).where(~F.col(LOADED)).select("file_name", "line_no", *TRIP_FIELDS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path).select("file_name", "line_no", "line")
+    return spark.read.parquet(quarantine_path).where(~F.col(LOADED)).select("file_name", "line_no", "line")

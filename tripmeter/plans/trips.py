@@ -209,20 +209,18 @@ def sum_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return imputed.sum_by_month(clean_trips(spark, tables_dir))
 
 
-def group_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return imputed.group_trips_by_month(clean_trips(spark, tables_dir))
-
-
 def pointed_trip_table(spark: SparkSession, tables_dir: str, pointer_file: str = "dataPath.txt") -> DataFrame:
     """Stored raw trips whose file the pointer's first line names (``data/<source_file>``).
 
-    The pointer contributes one row, so it is broadcast into the semi-join.
+    The pattern of the pointer's one line is tested on distinct file names only, never on every trip.
     """
     lines = read_table(spark, tables_dir, "path_pointers").where(F.col("pointer_file") == pointer_file)
     pattern = pointers.first_lines(lines).select(glob_regex_column("path").alias("pattern"))
     trips = raw_trips(spark, tables_dir)
-    rel = F.concat(F.lit(pointers.TRIP_FOLDER + "/"), trips[SOURCE_FILE])
-    return trips.join(F.broadcast(pattern), F.regexp_like(rel, F.col("pattern")), "left_semi")
+    names = trips.select(SOURCE_FILE).distinct()
+    path = F.concat(F.lit(pointers.TRIP_FOLDER + "/"), names[SOURCE_FILE])
+    named = names.join(F.broadcast(pattern), F.regexp_like(path, F.col("pattern")), "left_semi")
+    return trips.join(named, SOURCE_FILE, "left_semi")
 
 
 def monthly_cash_totals_imputed(spark: SparkSession, tables_dir: str, pointer_file: str = "dataPath.txt") -> DataFrame:

@@ -16,10 +16,11 @@ from tripmeter.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, TRIP_FIELDS, TYPED_FI
 from pyspark.sql import types as T
 
 # Reader options for trip CSV: a header line, RFC-style doubled quotes, and values kept exactly
-# as written (no trimming); an empty field reads as null.
+# as written (no trimming); an empty field reads as null. A header that doesn't name the 20 fields in
+# order is an error, since its columns would land under wrong names.
 CSV_READ_OPTIONS = {
     "header": "true",
-    "enforceSchema": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",

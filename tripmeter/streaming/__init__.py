@@ -4,3 +4,7 @@ Every stream reads new files from a folder (each file is processed once, when fi
 keeps its progress and state in a checkpoint folder, and writes through ``foreachBatch`` in a way
 that is idempotent per batch, so a restart neither skips nor repeats a file.
 """
+
+# Files of any age are read: by default a file source ignores, without a message, files more than a
+# week older than the newest one it has seen.
+ANY_AGE = "36500d"

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmeter.plans import ingest
+from tripmeter.streaming import ANY_AGE
 
 
-def feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def feed_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
     """New feed files in ``folder``, one row per file: ``file_name`` and ``text``."""
     files = (
         spark.readStream.format("text")
         .option("wholetext", True)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .load(folder)
     )
     return files.select(
@@ -38,7 +40,7 @@ def start_feed_ingest(
     table_path: str,
     quarantine_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream into the typed trip table and the quarantine table."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmeter.operators import standard
 from tripmeter.schema import RAW_TRIP_SCHEMA
 from tripmeter.sources.trip_files import CSV_READ_OPTIONS
+from tripmeter.streaming import ANY_AGE
 
 
 def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
@@ -19,6 +20,7 @@ def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 16
     return (
         spark.readStream.options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_AGE)
         .schema(RAW_TRIP_SCHEMA)
         .csv(folder)
     )
