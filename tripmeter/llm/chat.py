@@ -38,12 +38,13 @@ def folded(events: DataFrame) -> DataFrame:
     messages = once.groupBy("conv_id", "message").agg(
         F.sort_array(F.collect_list(entry)).alias("entries"), restart.alias("restart")
     )
+    given = F.filter("entries", lambda e: e["role"].isNotNull())
     last = F.filter("entries", lambda e: F.col("restart").isNull() | (e["sequence"] >= F.col("restart")))
-    return messages.withColumn("entries", last).select(
+    return messages.select(
         "conv_id",
         "message",
-        F.try_element_at(F.filter("entries", lambda e: e["role"].isNotNull()), F.lit(-1))["role"].alias("role"),
-        F.array_join(F.transform("entries", lambda e: e["text"]), "").alias("text"),
+        F.try_element_at(given, F.lit(-1))["role"].alias("role"),
+        F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text"),
     )
 
 

@@ -9,6 +9,7 @@ log-likelihood. Everything runs as DataFrame expressions; positions are in chara
 from __future__ import annotations
 
 import json
+from collections import Counter
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9_]{6,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 MARGIN = 12.0
+PRIOR_PAIRS = 20
 SAMPLE_DOCUMENTS = 5000
 KINDS = ("assign", "access", "hex", "random")
 
@@ -67,30 +69,46 @@ def _pair_counts(tokens: DataFrame) -> dict[tuple[str, str], int]:
     return {(r["a"], r["b"]): r["count"] for r in pairs.groupBy("a", "b").count().collect()}
 
 
+def _log_chances(counts: dict[tuple[str, str], int]) -> list[float]:
+    """Log probability of each character after each other one.
+
+    Rare pairs lean on how often the second character occurs at all, with the weight of
+    ``PRIOR_PAIRS`` pairs.
+    """
+    after, before = Counter(), Counter()
+    for (a, b), count in counts.items():
+        before[a] += count
+        after[b] += count
+    total = sum(after.values()) + 0.5 * len(ALPHABET)
+    usual = {b: (after[b] + 0.5) / total for b in ALPHABET}
+    chance = lambda a, b: (counts.get((a, b), 0) + PRIOR_PAIRS * usual[b]) / (before[a] + PRIOR_PAIRS)
+    return [log(chance(a, b)) for a in ALPHABET for b in ALPHABET]
+
+
 def log_ratios(secrets: DataFrame, words: DataFrame) -> list[float]:
     """For each pair of characters, how much likelier it is in secrets than in words, as a log ratio.
 
-    Both inputs have one column, ``token``. Every pair counts half a time more than seen.
+    Both inputs have one column, ``token``.
     """
-    tables_of_counts = []
-    for counts in (_pair_counts(secrets), _pair_counts(words)):
-        row = lambda a: sum(counts.get((a, b), 0) + 0.5 for b in ALPHABET)
-        tables_of_counts.append([log((counts.get((a, b), 0) + 0.5) / total) for a in ALPHABET for total in [row(a)] for b in ALPHABET])
-    return [round(s - w, 4) for s, w in zip(*tables_of_counts)]
+    secret, word = (_log_chances(_pair_counts(tokens)) for tokens in (secrets, words))
+    return [round(s - w, 4) for s, w in zip(secret, word)]
 
 
 def trained(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[float]:
     """Log ratios learnt from about ``sample_documents`` documents, fewer if there are fewer.
 
-    Matches of the known formats are the samples of secrets; other words are the ordinary ones.
+    Matches of the known formats are the samples of secrets. Ordinary are words outside them that two
+    documents hold at least, since a random string hardly comes twice.
     """
     texts = tables.identified(docs)
     share = min(1.0, sample_documents / max(1, texts.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = texts.where(chosen).withColumn("text", F.coalesce("text", F.lit("")))
     secret = F.explode(F.transform(known_formats(F.col("text")), lambda s: F.regexp_extract(s["match"], r"[^\s:=\"']+$", 0)))
-    word = F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    return log_ratios(sample.select(secret.alias("token")), sample.select(word.alias("token")))
+    rest = F.regexp_replace("text", f"{ASSIGNED}|{ACCESS_KEY}|{HEXADECIMAL}", " ")
+    word = F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)))
+    words = sample.select("doc_id", word.alias("token")).distinct().groupBy("token").count().where("count > 1")
+    return log_ratios(sample.select(secret.alias("token")), words.select("token"))
 
 
 def likelihood_ratio(token: Column, ratios: list[float]) -> Column:
