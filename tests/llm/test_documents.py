@@ -10,6 +10,7 @@ import string
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD, documents
 from tripmeter.llm import exact_duplicates as exact
@@ -105,16 +106,19 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, mixed)) == sorted(map(str, mixing.mixed(docs).collect()))
 
 
-def test_packing(spark, monkeypatch):
+def test_packing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ODD | {i: f"It's  a\t {i}\n <|endoftext|> test " * i for i in range(10, 60)}
+    texts |= {60: "a" + " " * 2_000_000 + "b", 61: "\n" * 49_000}
     pieces = tokens.token_pieces(documents(spark, texts), path, length=100)
     ids = collections.defaultdict(bytes)
     for r in pieces.orderBy("doc_id", "piece").collect():
         assert r.start * 4 == len(ids[r.doc_id]) and 1 <= r.length <= 100
         ids[r.doc_id] += r.ids
-    whole = tokens.word_ids(path).encode([t or "" for t in texts.values()])
-    assert dict(ids) == {i: w + b"\0\0\0\0" for i, w in zip(texts, whole)}
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    whole = tokenizer.encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
+    assert dict(ids) == {i: np.array([*w.ids, 0], dtype="<u4").tobytes() for i, w in zip(texts, whole)}
     rows = packing.packed(pieces.drop("ids"), capacity=100, group_pieces=40).collect()
     filled = collections.defaultdict(list)
     for r in rows:

@@ -2,61 +2,64 @@
 
 from __future__ import annotations
 
-from array import array
+import re
 from collections.abc import Iterator
 from functools import cache, partial
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tripmeter.llm import tables
 from tripmeter.llm.text_arrays import slices
 
-KNOWN_WORDS = 400_000
+#: How byte-level BPE splits a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 50_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class WordIds:
-    """Encodes texts word by word and remembers the ids of words.
+def _byte_letters() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file: itself if visible, else one from 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
-    The tokenizer never merges across a space before a visible character, so a text's ids are those
-    of its parts cut before each space. Texts in which white space follows a space are encoded whole.
+
+class TokenIds:
+    """Encodes texts with tiktoken, by the vocabulary and to the same ids as the tokenizer file.
+
+    That library splits a text by a pattern that fails on very long white space. Such texts go to the
+    slower library that the file is written for.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        letters = _byte_letters()
+        ranks = {bytes(letters[c] for c in token): rank for token, rank in vocabulary.items()}
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def __call__(self, texts: list[str]) -> Iterator[bytes]:
-        parts = [text.split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list({word for words in parts for word in words[1:]} - self.known.keys())
-        ids = self.encode([" " + word for word in new])
-        self.known |= {w: i if w and not w[0].isspace() else None for w, i in zip(new, ids)}
-        for text, words, first in zip(texts, parts, self.encode([words[0] for words in parts])):
-            try:
-                yield first + b"".join([self.known[word] for word in words[1:]])
-            except TypeError:
-                yield self.encode([text])[0]
+    def __call__(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit numbers."""
+        if len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return np.array(ids, dtype="<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
-word_ids = cache(WordIds)
+token_ids = cache(TokenIds)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int) -> Iterator[pa.RecordBatch]:
-    encode = word_ids(path)
+    encode = token_ids(path)
     for batch in slices(batches, "text", 1 << 20):
         rows = []
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts)):
-            ids += b"\0\0\0\0"
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            ids = encode(text or "") + b"\0\0\0\0"
             count = len(ids) // 4
             first = (count - 1) % length + 1
             bounds = [0, *range(first, count + 1, length)]
