@@ -157,16 +157,13 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
         "digest", F.greatest("keep_id", "old_id").alias("keep_id"), size.alias("group_size")
     )
     groups = merged.unionByName(entries.join(known, "digest", "left_anti").select(merged.columns))
-    return (
-        new.unionByName(old)
-        .join(groups, "digest")
-        .select(
-            tables.original_id(),
-            tables.original_id("keep_id"),
-            "group_size",
-            (F.col("doc_id") == F.col("keep_id")).alias("kept"),
-            F.col("digest").alias("text_sha256"),
-        )
+    rows, groups = new.unionByName(old), tables.stored(groups, "groups")
+    return tables.joined_to_groups(rows, groups, "digest", "group_size", rows.count()).select(
+        tables.original_id(),
+        tables.original_id("keep_id"),
+        "group_size",
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("digest").alias("text_sha256"),
     )
 
 

@@ -28,6 +28,18 @@ def original_id(name: str = "doc_id") -> Column:
     return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
 
 
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with the one row per ``key`` of ``groups``; ``size`` counts a key's rows.
+
+    ``total`` is the number of rows. Keys with over a thousandth of them are fewer than a thousand, so
+    these are broadcast and their rows stay where they are. Only other rows are shuffled to their keys.
+    """
+    large = F.col(size) * 1000 > total
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(rest.join(groups.where(~large), key))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once into the session's checkpoint folder and read it back.
 
