@@ -266,8 +266,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = (
         sketches.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"))
-        .select("digest", "first.*")
+        .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", "first.*")
     )
     sets = tables.stored(sets, "sets")
     members = components(_candidate_links(sets))
@@ -288,11 +288,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     groups = components(links).withColumnRenamed("node", "doc_id")
     classes = sets.join(groups, "doc_id", "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("component")
+        "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")
     )
+    classes = tables.stored(classes, "classes")
+    empty = sketches.where("digest is null").withColumn("component_id", F.col("doc_id"))
     return (
-        sketches.join(classes, "digest", "left")
-        .withColumn("component_id", F.coalesce("component", "doc_id"))
+        tables.joined_to_groups(sketches, classes, "digest", "copies", sketches.count())
+        .unionByName(empty, allowMissingColumns=True)
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         .select(tables.original_id(), "n_shingles", tables.original_id("component_id"), "kept")
     )
