@@ -96,6 +96,8 @@ def test_streaming_run_logs_equal_batch(spark, scratch):
         log_stream.start_run_log_load(spark, landing, table, ckpt1).awaitTermination()
         log_stream.start_sweep_summary(spark, landing, summary, ckpt2).awaitTermination()
     batch = files.run_log_table(spark, os.path.join(source, "*.log"))
+    with open(os.path.join(landing, "waiting.log"), "w") as out:
+        out.write(max(LOGS.values(), key=len))
     assert _rows(log_stream.read_run_table(spark, table, landing)) == _rows(batch)
     from tripmeter.operators import run_stats
 
