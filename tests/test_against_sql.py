@@ -42,6 +42,10 @@ CASES = [
     (trips.file_month_subtotals, trips_sql.FILE_MONTH_SUBTOTALS, False),
     (trips.merge_subtotals, trips_sql.MERGE_SUBTOTALS, False),
     (trips.fill_months, trips_sql.FILL_MONTHS, True),
+    (trips.area_trip_flows, trips_sql.AREA_TRIP_FLOWS, False),
+    (trips.taxi_shifts, trips_sql.TAXI_SHIFTS, False),
+    (run_logs.run_time_by_file_delay, run_logs_sql.RUN_TIME_BY_FILE_DELAY, False),
+    (run_logs.run_time_by_host, run_logs_sql.RUN_TIME_BY_HOST, False),
     (run_logs.run_table, run_logs_sql.RUN_TABLE, False),
     (run_logs.extract_cores, run_logs_sql.EXTRACT_CORES, False),
     (run_logs.extract_driver_memory, run_logs_sql.EXTRACT_DRIVER_MEMORY, False),

@@ -72,6 +72,11 @@ def config_pairs(content) -> Column:
     return F.arrays_zip(keys.alias("key"), values.alias("value"))
 
 
+def first_config_value(content, key: str) -> Column:
+    """Exact value of the first complete pair with this key on the Config line; null when absent."""
+    return F.get(F.filter(config_pairs(content), lambda pair: pair["key"] == key), 0)["value"]
+
+
 def is_blank(content) -> Column:
     """True when the text holds no non-white-space character."""
     return ~_col(content).rlike(r"\S")

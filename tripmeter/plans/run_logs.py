@@ -59,5 +59,25 @@ def slow_run_outliers(spark: SparkSession, tables_dir: str, factor: float = 2.0)
     return run_stats.slow_run_outliers(run_table(spark, tables_dir), factor)
 
 
+def run_time_by_file_delay(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    files = read_table(spark, tables_dir, "run_logs")
+    runs = run_log_source.run_log_table(files, file_col="file_name", keep=("file_mtime",))
+    return run_stats.run_time_by_file_delay(runs, factor)
+
+
+def run_time_by_host(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    host = logs.first_config_value("content", "spark.driver.host").alias("host")
+    runs = run_log_source.run_log_table(log_files(spark, tables_dir), keep=(host,))
+    return run_stats.run_time_by_host(runs, factor)
+
+
+def store_run_logs(logs_df: DataFrame, runs_path: str, quarantine_path: str) -> None:
+    """Write usable runs to a new run table, and other logs' names with the reason to a new quarantine table."""
+    rejected = run_stats.run_log_validation(logs_df)
+    runs = run_stats.timed_runs(run_log_source.run_log_table(logs_df.where(~logs.is_blank("content"))))
+    rejected.write.parquet(quarantine_path)
+    runs.write.parquet(runs_path)
+
+
 def run_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_stats.run_time_model(spark, run_table(spark, tables_dir))

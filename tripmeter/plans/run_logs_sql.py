@@ -67,3 +67,28 @@ UNION ALL
 SELECT NULL, NULL, count(*)::BIGINT, count(total_seconds)::BIGINT FROM runs r
 WHERE NOT (coalesce(r.cores IN ('*', '4', '2', '1'), false)
            AND coalesce(r.driver_memory IN ('500m', '1g', '2g', '4g', '8g', '16g'), false))"""
+
+_BESIDE_MEDIAN = f"""
+SELECT r.file, r.total_seconds > 2 * m.cell_median AS slow,
+       CASE WHEN m.cell_median <> 0 THEN r.total_seconds / m.cell_median END AS relative_time
+FROM ({RUN_TABLE}) r JOIN (
+  SELECT cores, driver_memory, median(total_seconds) AS cell_median FROM ({RUN_TABLE})
+  WHERE cores IS NOT NULL AND driver_memory IS NOT NULL AND total_seconds IS NOT NULL GROUP BY ALL) m
+  ON r.cores = m.cores AND r.driver_memory = m.driver_memory
+WHERE r.total_seconds IS NOT NULL"""
+
+RUN_TIME_BY_FILE_DELAY = f"""
+SELECT CASE WHEN regexp_full_match(file_name, '[0-9]{{1,12}}\\.log')
+       THEN floor((epoch_us(file_mtime) - TRY_CAST(regexp_extract(file_name, '^[0-9]+') AS BIGINT) * 1000000)
+                  / 86400000000.0)::BIGINT END AS delay_days,
+       count(*)::BIGINT AS runs, count(*) FILTER (slow)::BIGINT AS slow_runs, avg(relative_time) AS mean_relative_time
+FROM ({_BESIDE_MEDIAN}) b JOIN run_logs ON file = file_name GROUP BY ALL"""
+
+_CONFIG_LINE = r"regexp_extract(content, '(?m)^Config:([^\r\n]*)', 1)"
+_HOST_PAIR = r"\(\s*u?''spark\.driver\.host''\s*,\s*u?''([^'']*)''\s*\)"
+
+RUN_TIME_BY_HOST = f"""
+SELECT regexp_extract_all({_CONFIG_LINE}, '{_HOST_PAIR}', 1)[1] AS host,
+       count(*)::BIGINT AS runs, count(*) FILTER (slow)::BIGINT AS slow_runs,
+       median(relative_time) AS median_relative_time
+FROM ({_BESIDE_MEDIAN}) b JOIN run_logs ON file = file_name GROUP BY ALL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates
-from tripmeter.operators import imputed, quality, standard, strict
+from tripmeter.operators import imputed, quality, standard, strict, travel
 from tripmeter.schema import SOURCE_FILE
 from tripmeter.sources import pointers, trip_files
 from tripmeter.sources.tables import read_table
@@ -144,6 +144,21 @@ def count_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_trips(spark, tables_dir).agg(F.count(F.lit(1)).alias("trips"))
 
 
+# Areas, shifts and fares -----------------------------------------------------------------------
+
+
+def area_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return travel.area_trip_flows(raw_trips(spark, tables_dir))
+
+
+def taxi_shifts(spark: SparkSession, tables_dir: str, gap_hours: int = 8) -> DataFrame:
+    return travel.taxi_shifts(raw_trips(spark, tables_dir), gap_hours)
+
+
+def expected_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return travel.expected_fares(raw_trips(spark, tables_dir))
+
+
 # Data quality ----------------------------------------------------------------------------------
 
 

@@ -251,3 +251,26 @@ FROM ({_NUMBERS})
 WHERE lower(regexp_replace(payment_type, '^[\s\x{{00A0}}]+|[\s\x{{00A0}}]+$', '', 'g')) = 'cash'
   AND miles_n > 1.0 AND secs_n > 60
 GROUP BY m ORDER BY m NULLS FIRST"""
+
+AREA_TRIP_FLOWS = f"""
+SELECT {typed_int('pickup_community_area')} AS pickup_area, {typed_int('dropoff_community_area')} AS dropoff_area,
+       count(*)::BIGINT AS trips, median(secs_n)::DOUBLE AS median_seconds,
+       median(CASE WHEN isfinite(amount) THEN amount END) AS median_total
+FROM ({_NUMBERS}) GROUP BY ALL"""
+
+# A shift of eight hours' gap; trips with the same start are peers in both windows.
+TAXI_SHIFTS = f"""
+WITH trips AS (
+  SELECT taxi_id, {typed_ts('trip_start_timestamp')} AS s, {typed_ts('trip_end_timestamp')} AS e,
+         {lenient('trip_total')} AS amount
+  FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM taxi_trips)
+), kept AS (SELECT * FROM trips WHERE taxi_id IS NOT NULL AND e >= s
+), before AS (
+  SELECT *, max(e) OVER (PARTITION BY taxi_id ORDER BY s
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS last_end FROM kept
+), numbered AS (
+  SELECT *, sum(CASE WHEN last_end IS NULL OR s > last_end + INTERVAL 8 HOUR THEN 1 ELSE 0 END)
+              OVER (PARTITION BY taxi_id ORDER BY s) AS shift FROM before
+)
+SELECT taxi_id, min(s) AS shift_start, max(e) AS shift_end, count(*)::BIGINT AS trips, sum(amount) AS takings
+FROM numbered GROUP BY taxi_id, shift"""

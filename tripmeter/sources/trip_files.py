@@ -15,6 +15,8 @@ from tripmeter.sources.paths import load
 from tripmeter.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, TRIP_FIELDS, TYPED_FIELD_TYPES
 from pyspark.sql import types as T
 
+START_MONTH = "start_month"
+
 # Reader options for trip CSV: a header line, RFC-style doubled quotes, and values kept exactly
 # as written (no trimming); an empty field reads as null. A header that doesn't name the 20 fields in
 # order is an error, since its columns would land under wrong names.
@@ -28,12 +30,12 @@ CSV_READ_OPTIONS = {
 }
 
 
-def read_raw_trip_files(spark: SparkSession, paths) -> DataFrame:
+def read_raw_trip_files(spark: SparkSession, paths, separator: str = ",") -> DataFrame:
     """Read headed trip CSV files (paths or globs) with all 20 fields as text, plus ``source_file``.
 
     A glob that matches no file fails with Spark's path-not-found error.
     """
-    df = load(spark.read.schema(RAW_TRIP_SCHEMA), paths, "csv", **CSV_READ_OPTIONS)
+    df = load(spark.read.schema(RAW_TRIP_SCHEMA), paths, "csv", sep=separator, **CSV_READ_OPTIONS)
     return df.select(*TRIP_FIELDS, F.col("_metadata.file_name").alias(SOURCE_FILE))
 
 
@@ -59,9 +61,38 @@ def typed_trips(raw: DataFrame, keep=()) -> DataFrame:
     return raw.select(*keep, *[typed_field(n) for n in TRIP_FIELDS])
 
 
-def read_typed_trip_files(spark: SparkSession, paths) -> DataFrame:
+def read_typed_trip_files(spark: SparkSession, paths, separator: str = ",") -> DataFrame:
     """Trip CSV files with the published typed layout, plus ``source_file``."""
-    return typed_trips(read_raw_trip_files(spark, paths), keep=(SOURCE_FILE,))
+    return typed_trips(read_raw_trip_files(spark, paths, separator), keep=(SOURCE_FILE,))
+
+
+def write_files_by_month(raw: DataFrame, folder: str, separator: str = ",") -> None:
+    """Write raw trips as headed text files into ``<folder>/start_month=YYYY-MM``.
+
+    Trips without a readable start go to ``start_month=unknown``. Months that ``raw`` holds are
+    replaced, others are left as they are. Spark cuts large months into several files of even size.
+    A missing first field is written as ``""``, since a line of nothing but tabs would be skipped as blank.
+    """
+    first, *others = TRIP_FIELDS
+    month = F.date_format(dates.typed_timestamp("trip_start_timestamp"), "yyyy-MM")
+    (
+        raw.select(
+            F.coalesce(month, F.lit("unknown")).alias(START_MONTH), F.coalesce(first, F.lit("")).alias(first), *others
+        )
+        .hint("rebalance", START_MONTH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(START_MONTH)
+        .options(sep=separator, **CSV_READ_OPTIONS)
+        .csv(folder)
+    )
+
+
+def read_files_by_month(spark: SparkSession, folder: str, separator: str = ",") -> DataFrame:
+    """``start_month`` and the 20 raw fields of the files that ``write_files_by_month`` wrote."""
+    schema = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField(START_MONTH, T.StringType())])
+    trips = spark.read.schema(schema).options(sep=separator, **CSV_READ_OPTIONS).csv(folder)
+    return trips.select(START_MONTH, *TRIP_FIELDS)
 
 
 def union_by_position(tables) -> DataFrame:
