@@ -156,3 +156,13 @@ def test_toxicity_is_learnt(spark):
     assert len(rows) == len(texts) and all(0 <= r.score <= 1 for r in rows)
     held = [r for r in rows if r.held_out and r.doc_id in labels]
     assert sum((r.score >= 0.5) == labels[r.doc_id] for r in held) >= 0.9 * len(held)
+
+
+def test_scores_follow_the_share_of_toxic_labels(spark):
+    # Texts and labels are made up for the test and say nothing about each other.
+    chance = random.Random(6)
+    texts = {i: " ".join(chance.choices(["one", "two", "three", "four"], k=20)) for i in range(2000)}
+    table = spark.createDataFrame([(i, int(i % 10 == 0)) for i in texts], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    model = toxicity.fitted(docs, table, toxicity.Sample(documents_per_label=100))
+    assert 0.05 < model.scores(docs).agg(F.avg("score")).first()[0] < 0.2

@@ -243,20 +243,27 @@ def _sampled_windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[p
         )
 
 
-def _calibrated(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Weights of a slightly regularised logistic regression, by Newton steps that never lose ground."""
+def _calibrated(features: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of a slightly regularised logistic regression, by Newton steps that never lose ground.
+
+    ``counts`` are the numbers of all clean and all toxic labels. Each label's rows weigh as much
+    together as its share of them, so a score is the chance in the whole table, not in the sample.
+    """
+    sampled = np.bincount(toxic.astype(int), minlength=2)
+    ratio = np.where(sampled > 0, counts / np.maximum(sampled, 1), 0)
+    importance = (ratio * len(toxic) / max(1.0, ratio @ sampled))[toxic.astype(int)]
     x = np.column_stack([features, np.ones(len(features))])
     usual, ridge = np.array([1.0, 0.0, 0.0]), np.array([1.0, 1.0, 0.1])
 
     def loss(w: np.ndarray) -> float:
         odds = x @ w
-        return float((np.logaddexp(0, odds) - toxic * odds).sum() + (ridge * (w - usual) ** 2).sum() / 2)
+        return float((importance * (np.logaddexp(0, odds) - toxic * odds)).sum() + (ridge * (w - usual) ** 2).sum() / 2)
 
     weights = usual
     for _ in range(50):
         p = _sigmoid(x @ weights)
-        slope = x.T @ (p - toxic) + ridge * (weights - usual)
-        move = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+        slope = x.T @ (importance * (p - toxic)) + ridge * (weights - usual)
+        move = np.linalg.solve((x * (importance * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
         while loss(weights - move) > loss(weights) and np.abs(move).max() > 1e-9:
             move = move / 2
         weights = weights - move
@@ -287,8 +294,9 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> Mod
     """Learn from labelled documents outside the held-out fifth.
 
     Of each label, the ``documents_per_label`` rows with the smallest hash are used: four fifths for
-    the network, the rest to calibrate scores. Rows without a label are ignored. Without any toxic
-    or any clean sample, scores stay near the share of toxic samples.
+    the network, the rest to calibrate scores, weighted by each label's share of all these labels.
+    Rows without a label are ignored. Without any toxic or any clean sample, scores stay near the
+    share of toxic samples.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1))
     known = known.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
@@ -309,4 +317,6 @@ def fitted(docs: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> Mod
         partial(_outputs, network=network), "doc_id long, highest double, mean double"
     )
     held = outputs.join(chosen, "doc_id").toPandas()
-    return Model(network, _calibrated(held[["highest", "mean"]].to_numpy(), held["toxic"].to_numpy(dtype=float)))
+    counts = known.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    features, toxic = held[["highest", "mean"]].to_numpy(), held["toxic"].to_numpy(dtype=float)
+    return Model(network, _calibrated(features, toxic, np.array(counts)))
