@@ -59,6 +59,22 @@ def test_shared_lines(spark):
     assert firsts.where("doc_id = 10").first()["kept"] == "Menu \n own 10\n\nend"
 
 
+def test_shared_lines_of_rows_without_id(spark):
+    texts = [f"own {i}\n" * (i % 3) + f"menu\nlast {i}" for i in range(12)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(3)
+    rows = repeated_lines.without_shared_lines(docs, min_documents=10).collect()
+    assert sorted(r.kept for r in rows) == sorted(t.replace("menu\n", "") for t in texts)
+
+
+def test_exact_duplicates_of_rows_without_id(spark):
+    rows = [(None, "a"), (None, "b"), (None, "B"), (None, "c"), (5, "A"), (6, "d"), (6, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = exact.exact_duplicates(docs.where("doc_id is null"), docs.where("doc_id is not null")).collect()
+    sizes = collections.Counter((r.text_sha256, r.keep_id, r.group_size) for r in found)
+    assert sizes == {(sha("a"), 5, 2): 2, (sha("b"), None, 2): 2, (sha("c"), None, 1): 1, (sha("d"), 6, 2): 2}
+    assert collections.Counter(r.text_sha256 for r in found if r.kept) == {sha(t): 1 for t in "abcd"}
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     chance = random.Random(5)

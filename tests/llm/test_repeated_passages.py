@@ -53,5 +53,15 @@ def test_rows_listed_twice_keep_their_text(spark):
     assert [r.n_spans for r in rows] == [0, 0]
 
 
+def test_rows_without_id_are_documents_of_their_own(spark):
+    passage = "".join(chr(97 + i * i % 23) + str(i) for i in range(60))
+    texts = ["short", "before " * 3 + passage, "y" + passage + " after", "z" * 90]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, passage)], "doc_id long, text string")
+    rows = repeated_passages.without_repeats(docs.repartition(3)).collect()
+    left = sorted(bytes(r.kept).decode() for r in rows)
+    first, second = [texts[1], "y after"], ["before " * 3, texts[2]]
+    assert left in [sorted([texts[0], *both, texts[3], ""]) for both in (first, second)]
+
+
 def test_empty_table(spark):
     assert repeated_passages.without_repeats(documents(spark, {1: "a"}).limit(0)).count() == 0

@@ -84,14 +84,19 @@ def _keys(digests: pd.Series) -> np.ndarray:
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each document's normalised text."""
-    texts = tables.identified(docs)
-    return texts.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"))
+    """``doc_id``, ``text`` and the SHA-256 ``digest`` of each document's normalised text."""
+    return tables.identified(docs).withColumn("digest", F.sha2(normalised(F.col("text")), 256))
+
+
+def _numbered(docs: DataFrame, side: int) -> DataFrame:
+    """Digests without texts, stored with ``row``: odd and even ``side`` never share a number."""
+    row = F.monotonically_increasing_id() * 2 + side
+    return tables.stored(digests(docs).select("doc_id", row.alias("row"), "digest"), "digests")
 
 
 def grouped(rows: DataFrame) -> DataFrame:
-    """One row per distinct digest: the largest id that has it, and how many rows do."""
-    return rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    """One row per distinct digest: ``keep``, the row with the largest id that has it, and how many do."""
+    return rows.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("group_size"))
 
 
 def _bucket(buckets: int) -> Column:
@@ -121,24 +126,24 @@ def _passed(incoming: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
         hit = may_contain(_keys(rows["digest"]), int(f["seed"]), int(f["segment"]), np.frombuffer(f["slots"], np.uint8))
         return rows.loc[hit, ["digest", "keep_id"]]
 
-    dealt = incoming.select(_bucket(buckets), "digest", "keep_id")
+    dealt = incoming.select(_bucket(buckets), "digest", F.col("keep.doc_id").alias("keep_id"))
     return dealt.groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(test, "digest string, keep_id long")
 
 
 def known_in_snapshot(incoming: DataFrame, entries: DataFrame, texts: DataFrame) -> DataFrame:
-    """Incoming digests whose text the snapshot holds, with the snapshot's ``old_id`` and ``old_size``.
+    """Incoming digests whose text the snapshot holds, with the snapshot's ``old`` row and ``old_size``.
 
-    ``incoming`` and ``entries`` are as ``grouped`` returns them. A digest counts only if the two
+    ``incoming`` and ``entries`` are as ``grouped`` returns them, ``texts`` as ``digests`` does. A digest counts only if the two
     texts are equal byte for byte after normalisation.
     """
     buckets = max(1, -(-entries.count() // BUCKET_TEXTS))
     passed = _passed(incoming, snapshot_filters(entries, buckets), buckets)
-    old = entries.select("digest", F.col("keep_id").alias("old_id"), F.col("group_size").alias("old_size"))
+    old = entries.select("digest", F.col("keep").alias("old"), F.col("group_size").alias("old_size"))
     pairs = tables.stored(passed.join(old, "digest"), "pairs")
-    sides = pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
-    found = sides.join(texts, "doc_id").select("digest", normalised(F.col("text")).alias("text"))
+    sides = pairs.select("digest", F.explode(F.array("keep_id", "old.doc_id")).alias("doc_id"))
+    found = sides.join(texts, ["doc_id", "digest"]).select("digest", normalised(F.col("text")).alias("text"))
     equal = found.groupBy("digest").agg((F.min("text") == F.max("text")).alias("equal")).where("equal")
-    return pairs.join(equal.select("digest"), "digest").select("digest", "old_id", "old_size")
+    return pairs.join(equal.select("digest"), "digest").select("digest", "old", "old_size")
 
 
 def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
@@ -146,23 +151,24 @@ def exact_duplicates(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
     Returns for every row of both ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``text_sha256``. Texts are equal when identical after lower-casing A-Z; null counts as empty,
-    so null and empty texts form one group. Rows without an id share the smallest id.
+    so null and empty texts form one group. Missing ids count as the smallest. Of several rows with
+    the largest id one stays.
     """
-    new, old = tables.stored(digests(batch), "batch"), tables.stored(digests(snapshot), "snapshot")
+    new, old = _numbered(batch, 1), _numbered(snapshot, 0)
     incoming, entries = tables.stored(grouped(new), "incoming"), tables.stored(grouped(old), "entries")
-    texts = tables.identified(batch).unionByName(tables.identified(snapshot))
+    texts = digests(batch).unionByName(digests(snapshot))
     known = known_in_snapshot(incoming, entries, texts)
     size = F.col("group_size") + F.coalesce("old_size", F.lit(0))
     merged = incoming.join(known, "digest", "left").select(
-        "digest", F.greatest("keep_id", "old_id").alias("keep_id"), size.alias("group_size")
+        "digest", F.greatest("keep", "old").alias("keep"), size.alias("group_size")
     )
     groups = merged.unionByName(entries.join(known, "digest", "left_anti").select(merged.columns))
     rows, groups = new.unionByName(old), tables.stored(groups, "groups")
     return tables.joined_to_groups(rows, groups, "digest", "group_size", rows.count()).select(
         tables.original_id(),
-        tables.original_id("keep_id"),
+        tables.original_id("keep.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        (F.struct("doc_id", "row") == F.col("keep")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 

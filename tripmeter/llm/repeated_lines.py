@@ -28,35 +28,45 @@ def lines(text: Column) -> Column:
 
 
 def line_places(texts: DataFrame) -> DataFrame:
-    """``doc_id``, ``position`` and 128-bit hash (``high``, ``low``) of every line with a key."""
-    lowered = texts.select("doc_id", F.posexplode(lines(F.translate("text", _UPPER, _LOWER))))
-    keyed = lowered.select("doc_id", F.col("pos").alias("position"), F.trim("col", F.lit(_SPACE)).alias("key"))
+    """``doc_id``, ``row``, ``position`` and 128-bit hash (``high``, ``low``) of every line with a key.
+
+    ``alone`` is the row's number where it has no id, else 0: with ``doc_id`` it says what counts as
+    one document.
+    """
+    lowered = texts.select("doc_id", "row", F.posexplode(lines(F.translate("text", _UPPER, _LOWER))))
+    keyed = lowered.select("doc_id", "row", F.col("pos").alias("position"), F.trim("col", F.lit(_SPACE)).alias("key"))
+    alone = F.when(F.col("doc_id") == tables.NO_ID, F.col("row")).otherwise(F.lit(0))
     return keyed.where("key <> ''").select(
-        F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"), "doc_id", "position"
+        F.xxhash64("key").alias("high"),
+        F.xxhash64(F.lit(1), "key").alias("low"),
+        "doc_id",
+        alone.alias("alone"),
+        "row",
+        "position",
     )
 
 
-def drop_bitmaps(docs: DataFrame, min_documents: int, keep_first: bool = False) -> DataFrame:
-    """Per document that loses lines: ``doc_id`` and ``drops``, a map from word number to bits.
+def drop_bitmaps(texts: DataFrame, min_documents: int, keep_first: bool = False) -> DataFrame:
+    """Per document that loses lines: ``doc_id``, ``row`` and ``drops``, a map from word number to bits.
 
-    Bit b of word w stands for line ``63 * w + b``. Lines whose key at least ``min_documents``
+    ``texts`` are as ``tables.told_apart`` returns them. Bit b of word w stands for line ``63 * w + b``. Lines whose key at least ``min_documents``
     documents hold are dropped; with ``keep_first`` the first one, by id and position, stays.
     """
-    order = ["high", "low", "doc_id"]
-    places = line_places(tables.identified(docs)).repartitionByRange(*order)
-    places = places.sortWithinPartitions(*order, "position")
-    firsts = places.groupBy(*order).agg(F.min("position").alias("position"))
+    order = ["high", "low", "doc_id", "alone"]
+    places = line_places(texts).repartitionByRange(*order)
+    places = places.sortWithinPartitions(*order, "row", "position")
+    firsts = places.groupBy(*order).agg(F.min(F.struct("row", "position")).alias("place"))
     shared = (
         firsts.groupBy("high", "low")
-        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "position")).alias("first"))
+        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "place")).alias("first"))
         .where(F.col("documents") >= min_documents)
     )
     dropped = places.join(shared, ["high", "low"])
     if keep_first:
-        dropped = dropped.where(F.struct("doc_id", "position") != F.col("first"))
+        dropped = dropped.where(F.struct("doc_id", F.struct("row", "position")) != F.col("first"))
     bit = F.expr(f"shiftleft(1L, cast(position % {WORD_BITS} as int))")
-    words = dropped.groupBy("doc_id", F.expr(f"position div {WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return words.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("drops"))
+    words = dropped.groupBy("doc_id", "row", F.expr(f"position div {WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return words.groupBy("doc_id", "row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("drops"))
 
 
 def without_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
@@ -66,8 +76,8 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10, keep_first: b
     line feeds. Lines of white space alone have no key and always stay. Rows that share an id count
     as one document when documents are counted.
     """
-    texts = tables.identified(docs)
-    joined = texts.join(drop_bitmaps(docs, min_documents, keep_first), "doc_id", "left")
+    texts = tables.told_apart(docs)
+    joined = texts.join(drop_bitmaps(texts, min_documents, keep_first), ["doc_id", "row"], "left")
 
     def stays(_: Column, position: Column) -> Column:
         bits = F.coalesce(F.element_at("drops", F.floor(position / WORD_BITS)), F.lit(0))

@@ -36,8 +36,8 @@ MOST_CONTEXTS = 50_000
 
 _BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 _POSITION_BITS = np.uint64(24)
-_CONTEXTS = "anchor long, context long, doc_id long, first int, windows int"
-_SPANS = "doc_id long, start int, end int"
+_CONTEXTS = "anchor long, context long, doc_id long, row long, first int, windows int"
+_SPANS = "doc_id long, row long, start int, end int"
 
 
 def _substring_hashes(data: np.ndarray) -> np.ndarray:
@@ -90,11 +90,12 @@ def _anchored_contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterat
             context = mixed(((end - first) << 32 | (anchor - first)).astype(np.uint64))
             for step in range(0, 2 * length - ANCHOR, ANCHOR):
                 context = mixed(context ^ hashes[np.minimum(first + step, end - ANCHOR)])
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner[new]]
+            ids, rows = (batch.column(c).to_numpy(zero_copy_only=False)[owner[new]] for c in ("doc_id", "row"))
             columns = [
                 hashes[anchor].view(np.int64),
                 context.view(np.int64),
                 ids,
+                rows,
                 (first - offsets[owner[new]]).astype(np.int32),
                 (last - first + 1).astype(np.int32),
             ]
@@ -115,12 +116,12 @@ def _screened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
         if held is not None:
             rows = [np.concatenate([a, b]) for a, b in zip(held, rows)]
-        anchor, context, doc_id, first, _ = rows
+        anchor, context, doc_id, row, first, _ = rows
         new = np.ones(len(anchor), dtype=bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
         heads = np.flatnonzero(new)
         head = heads[np.cumsum(new) - 1]
-        copy = ~new & ((doc_id != doc_id[head]) | (first != first[head]))
+        copy = ~new & ((doc_id != doc_id[head]) | (row != row[head]) | (first != first[head]))
         shared = np.zeros(len(heads), dtype=bool)
         shared[0] = met
         together = anchor[heads[1:]] == anchor[heads[:-1]]
@@ -146,7 +147,7 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 
     def spans() -> pa.RecordBatch:
         table = pa.Table.from_batches(waiting).combine_chunks()
-        place = [table.column(x).to_numpy() for x in ("anchor", "doc_id", "first")]
+        place = [table.column(x).to_numpy() for x in ("anchor", "doc_id", "row", "first")]
         again = np.logical_and.reduce([x[1:] == x[:-1] for x in place])
         table = table.filter(pa.array(np.concatenate([[True], ~again]))).combine_chunks()
         data, offsets = text_bytes(table.column("piece").combine_chunks())
@@ -161,10 +162,11 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(table.column("doc_id").to_numpy()[owner]),
+                pa.array(table.column("row").to_numpy()[owner]),
                 pa.array((start + shift).astype(np.int32)),
                 pa.array((end + shift).astype(np.int32)),
             ],
-            ["doc_id", "start", "end"],
+            ["doc_id", "row", "start", "end"],
         )
 
     for batch in batches:
@@ -190,49 +192,54 @@ def _repeated_windows(contexts: DataFrame, length: int) -> DataFrame:
     offset = F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
     windows = contexts.withColumn("offset", offset).select(
         "doc_id",
+        "row",
         (F.col("first") + F.col("offset")).alias("start"),
         F.md5(F.substring("piece", F.col("offset") + 1, F.lit(length))).alias("digest"),
     )
-    earliest = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    later = windows.join(earliest, "digest").where(F.struct("doc_id", "start") != F.col("earliest"))
-    return later.select("doc_id", "start", (F.col("start") + length).alias("end"))
+    earliest = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "row", "start")).alias("earliest"))
+    later = windows.join(earliest, "digest").where(F.struct("doc_id", "row", "start") != F.col("earliest"))
+    return later.select("doc_id", "row", "start", (F.col("start") + length).alias("end"))
 
 
 def repeated_spans(
-    docs: DataFrame, length: int = 100, most_contexts: int = MOST_CONTEXTS
+    texts: DataFrame, length: int = 100, most_contexts: int = MOST_CONTEXTS
 ) -> DataFrame:
-    """Per document with repeats: ``doc_id`` and ``spans``, its byte ranges that repeat earlier text.
+    """Per document with repeats: ``doc_id``, ``row`` and ``spans``, its byte ranges that repeat earlier text.
 
-    Ranges may overlap. Null, empty and short texts have none. A row that repeats both id and text
+    ``texts`` are as ``tables.told_apart`` returns them. Ranges may overlap. Null, empty and short
+    texts have none. A row that repeats both id and text
     of another counts as the same document, so neither loses text to the other. ``length`` must be
     at least 64.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    texts = tables.identified(docs)
     contexts = texts.mapInArrow(partial(_anchored_contexts, length=length), _CONTEXTS)
     screened = tables.stored(
         contexts.repartition("anchor")
-        .sortWithinPartitions("anchor", "context", "doc_id", "first")
+        .sortWithinPartitions("anchor", "context", "doc_id", "row", "first")
         .mapInArrow(_screened, f"{_CONTEXTS}, copy boolean"),
         "contexts",
     )
     copies = screened.where("copy").select(
-        "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end")
+        "doc_id",
+        "row",
+        F.col("first").alias("start"),
+        (F.col("first") + F.col("windows") + length - 1).alias("end"),
     )
     compare = screened.where("not copy")
     frequent = compare.groupBy("anchor").count().where(F.col("count") > most_contexts)
     frequent = frequent.select("anchor", F.lit(True).alias("frequent"))
     places = (
         compare.join(frequent, "anchor", "left")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "row")
         .agg(F.collect_set(F.struct("anchor", "first", "windows", "frequent")).alias("places"))
     )
     pieces = tables.stored(
-        places.join(texts, "doc_id")
+        places.join(texts, ["doc_id", "row"])
         .withColumn("data", F.col("text").cast("binary"))
         .select(
             "doc_id",
+            "row",
             F.explode(
                 F.transform(
                     "places",
@@ -242,19 +249,19 @@ def repeated_spans(
                 )
             ).alias("p"),
         )
-        .select("doc_id", "p.*"),
+        .select("doc_id", "row", "p.*"),
         "pieces",
     )
     matched = (
         pieces.where("frequent is null")
-        .select("anchor", "doc_id", "first", "piece")
+        .select("anchor", "doc_id", "row", "first", "piece")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", "doc_id", "first")
+        .sortWithinPartitions("anchor", "doc_id", "row", "first")
         .mapInArrow(partial(_compared, length=length), _SPANS)
     )
     windows = _repeated_windows(pieces.where("frequent"), length)
     spans = copies.unionByName(matched).unionByName(windows)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,8 +292,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``kept`` is binary: a cut may fall inside a character. ``n_bytes`` is the size before, and
     ``n_spans`` counts the ranges removed, merged where they overlap or touch.
     """
-    texts = tables.identified(docs)
-    spans = repeated_spans(docs, length)
-    kept = texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
+    texts = tables.told_apart(docs)
+    spans = repeated_spans(texts, length)
+    kept = texts.join(spans, ["doc_id", "row"], "left").select("doc_id", "text", "spans")
     kept = kept.mapInArrow(_cut, "doc_id long, n_bytes long, n_spans long, kept binary")
     return kept.withColumn("doc_id", tables.original_id())

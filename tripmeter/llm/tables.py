@@ -23,6 +23,17 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``identified`` with ``row``, which tells documents of the same ``doc_id`` apart.
+
+    Each row without an id is a document of its own and gets a number, stored so that it stays the
+    same however often the table is read. Rows that repeat both id and text are one document.
+    """
+    texts = identified(docs.where("doc_id is not null")).withColumn("row", F.xxhash64("text"))
+    others = identified(docs.where("doc_id is null")).withColumn("row", F.monotonically_increasing_id())
+    return texts.unionByName(stored(others.select(texts.columns), "without-id"))
+
+
 def original_id(name: str = "doc_id") -> Column:
     """The id as it was before ``identified``, null where there was none."""
     return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
