@@ -6,6 +6,8 @@ the last return the columns of ``docs``; the last returns the place of every pie
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +15,33 @@ from tripmeter.llm import exact_duplicates as exact
 from tripmeter.llm import mixing, near_duplicates, queries, tables, toxicity
 
 
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id has a true ``kept`` in ``decisions``; ids compare null-safe."""
-    chosen = decisions.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
+def _keep(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` for which ``decide`` returns a true ``kept``.
+
+    It sees each row under an id of its own, so rows without an id or with the same one are decided
+    separately.
+    """
+    rows = tables.numbered(docs)
+    decisions = decide(rows.withColumn("doc_id", F.col(tables.ROW)))
+    chosen = decisions.where("kept").select(F.col("doc_id").alias("_kept_row"))
+    return rows.join(chosen, F.col(tables.ROW) == F.col("_kept_row"), "left_semi").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score below 0.5; labels come from the ``labels`` table."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scores = toxicity.fitted(docs, labels).scores(docs)
-    return _keep(docs, scores.withColumn("kept", F.col("score") < 0.5))
+    model = toxicity.fitted(docs, labels)
+    return _keep(docs, lambda rows: model.scores(rows).withColumn("kept", F.col("score") < 0.5))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest id."""
-    return _keep(docs, exact.exact_duplicates(*exact.split_by_age(docs)))
+    return _keep(docs, lambda rows: exact.exact_duplicates(*exact.split_by_age(rows)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    return _keep(docs, near_duplicates.near_duplicates(docs))
+    return _keep(docs, near_duplicates.near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NO_ID = -(2**63)
+ROW = "_row"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +35,22 @@ def told_apart(docs: DataFrame) -> DataFrame:
     return texts.unionByName(stored(others.select(texts.columns), "without-id"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for every row, in the order of ids, null first.
+
+    Ids serve as numbers where each row has one of its own. Otherwise the rows are sorted by id,
+    numbered and stored, so that the numbers stay the same however often the table is read.
+    """
+    number = F.col("doc_id").cast("long")
+    ids = docs.groupBy(number.alias("id")).count()
+    if ids.where((F.col("count") > 1) | F.col("id").isNull() | (F.col("id") == NO_ID)).isEmpty():
+        return docs.withColumn(ROW, number)
+    order = [number, F.col(ROW)]  # the place in the table spreads rows with the same id over tasks
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id())
+    ranked = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranked.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def original_id(name: str = "doc_id") -> Column:
     """The id as it was before ``identified``, null where there was none."""
     return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
