@@ -21,7 +21,7 @@ task of its own: nothing is capped, and no step returns all pairs of a group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tripmeter.llm import tables
 from tripmeter.llm.components import components
+from tripmeter.llm.groups import spanning_links, whole_groups
 from tripmeter.llm.text_arrays import LOWER, mixed, slices, text_bytes, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
@@ -109,52 +110,6 @@ def _block_pairs(blocks: Column, member: Column) -> Column:
     return F.explode(F.transform(others, lambda i: F.struct(F.least(own, i).alias("low"), F.greatest(own, i).alias("high"))))
 
 
-def spanning_links(count: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect what all links among ``count`` members connect.
-
-    ``matches(i, rest)`` says which of ``rest`` are linked with ``i``. Members found leave ``rest``,
-    so pairs within one connected part are skipped.
-    """
-    rest, links = np.arange(count), []
-    while len(rest) > 1:
-        reached, rest = [int(rest[0])], rest[1:]
-        while reached and len(rest):
-            i = reached.pop()
-            hit = matches(i, rest)
-            found = rest[hit].tolist()
-            links += [(i, j) for j in found]
-            reached += found
-            rest = rest[~hit]
-    return links
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup sorted batches so that none ends inside a group; with the groups' first rows and end."""
-    waiting: list[pa.RecordBatch] = []
-
-    def ready(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
-        table = pa.Table.from_batches(parts).combine_chunks()
-        new = np.zeros(table.num_rows - 1, dtype=bool)
-        for key in keys:
-            values = table.column(key).to_numpy()
-            new |= values[1:] != values[:-1]
-        return table, np.concatenate([[0], np.flatnonzero(new) + 1, [table.num_rows]])
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        end = [batch.column(k)[-1].as_py() for k in keys]
-        kept = np.logical_and.reduce([batch.column(k).to_numpy() == v for k, v in zip(keys, end)])
-        begin = batch.num_rows - int(kept.sum())
-        if begin or (waiting and [waiting[-1].column(k)[-1].as_py() for k in keys] != end):
-            parts = [*waiting, *([batch.slice(0, begin)] if begin else [])]
-            yield ready(parts)
-            waiting = []
-        waiting.append(batch.slice(begin))
-    if waiting:
-        yield ready(waiting)
-
-
 def _links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     a = np.concatenate([p[0] for p in pairs]) if pairs else np.empty(0, dtype=np.int64)
     b = np.concatenate([p[1] for p in pairs]) if pairs else np.empty(0, dtype=np.int64)
@@ -163,7 +118,7 @@ def _links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _collided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between members of posting lists that agree in enough coordinates."""
-    for table, bounds in _whole_groups(batches, ["value", "low", "high"]):
+    for table, bounds in whole_groups(batches, ["value", "low", "high"]):
         member = table.column("doc_id").to_numpy()
         data, _ = text_bytes(table.column("signature").combine_chunks())
         coordinates = data.view(np.uint32).reshape(len(member), COORDINATES)
@@ -196,7 +151,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within groups whose full sets reach the threshold."""
-    for table, bounds in _whole_groups(batches, ["component", "low", "high"]):
+    for table, bounds in whole_groups(batches, ["component", "low", "high"]):
         member = table.column("doc_id").to_numpy()
         data, offsets = text_bytes(table.column("shingles").combine_chunks())
         shingles, offsets = data.view(np.uint64), offsets // 8

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from tripmeter.llm import (
     tables,
     tokens,
     toxicity,
+    turn_repair,
 )
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -104,3 +108,42 @@ def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One digest per conversation of turns that follow each other, hashed as they stream by."""
+    conversation, digest = None, None
+    for batch in batches:
+        done = []
+        for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            if digest is None or conv_id != conversation:
+                if digest:
+                    done.append((conversation, digest.hexdigest()))
+                conversation, digest = conv_id, hashlib.sha256(f"{role}:{text}".encode())
+            else:
+                digest.update(f"\n{role}:{text}".encode())
+        ids, hashes = zip(*done) if done else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(hashes, pa.string())], ["conv_id", "sha256"])
+    if digest:
+        yield pa.RecordBatch.from_arrays([pa.array([conversation], pa.int64()), pa.array([digest.hexdigest()])], ["conv_id", "sha256"])
+
+
+def conversations_repaired(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, repair cost, audit and digest of the repaired turns for each ``conv_id`` of ``conversations``.
+
+    Conversations without any row in ``turns`` have no faults and an empty repair.
+    """
+    found = tables.stored(turn_repair.audits(turns), "audits")
+    digests = turn_repair.repaired(turns, found).mapInArrow(_digests, "conv_id long, sha256 string")
+    joined = (
+        conversations.select(F.col("conv_id").cast("long").alias("id")).distinct()
+        .join(found, F.col("id").eqNullSafe(found["conv_id"]), "left").drop("conv_id")
+        .join(digests, F.col("id").eqNullSafe(digests["conv_id"]), "left")
+    )
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return joined.select(
+        F.col("id").alias("conv_id"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.lit(hashlib.sha256().hexdigest())).alias("repaired_sha256"),
+    )
