@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmeter.llm import exact_duplicates as exact
 from tripmeter.llm import (
+    collocations,
     fingerprints,
     mixing,
     near_duplicates,
@@ -110,6 +111,11 @@ def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return collocations.collocations(tables.documents(spark, tables_dir), top=2000, min_count=10, inside_percent=50)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One digest per conversation of turns that follow each other, hashed as they stream by."""
     conversation, digest = None, None
