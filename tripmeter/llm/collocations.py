@@ -53,7 +53,7 @@ class Words:
         starts, ends = word_bounds(data, offsets, _IN_WORD)
         text = np.searchsorted(offsets, starts, side="right") - 1
         self.piece = np.cumsum(_BREAKS[data])[starts] + text
-        self.hashes = word_hashes(data, starts, ends)
+        self.bytes = data, starts, ends
 
         bounds = np.concatenate([[0], np.cumsum(ends - starts)])
         letters = data[_IN_WORD[data]]
@@ -67,7 +67,8 @@ class Words:
     def slots(self) -> np.ndarray:
         """A hash of each word and the next one, as a place in the table of open pairs."""
         lang = word_hashes(*_ends_to_end(self.langs))[self.lang[:-1]]
-        both = self.hashes[:-1] * _PLACES[0] + self.hashes[1:] * _PLACES[1] + lang * _PLACES[2]
+        word = word_hashes(*self.bytes)
+        both = word[:-1] * _PLACES[0] + word[1:] * _PLACES[1] + lang * _PLACES[2]
         return (mixed(both) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
     def counted(self, length: int, starts: np.ndarray | None = None) -> pa.RecordBatch:

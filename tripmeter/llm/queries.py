@@ -16,6 +16,7 @@ from tripmeter.llm import (
     fingerprints,
     mixing,
     near_duplicates,
+    near_vectors,
     packing,
     repeated_lines,
     repeated_passages,
@@ -111,6 +112,11 @@ def shared_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates: cosine 0.95 or more, whatever the labels."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), cosine=0.95)
+
+
 def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest phrases of two and three words in each language."""
     return collocations.collocations(tables.documents(spark, tables_dir), top=2000, min_count=10, inside_percent=50)
