@@ -16,7 +16,9 @@ def _towards_least(links: DataFrame, upwards: bool) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     seen = both if upwards else links
     least = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    near = seen.join(least, "a")
+    # By joining on another expression, neither side is shuffled as grouped, so Spark can split frequent nodes.
+    same = F.negative(seen["a"]) == F.negative(F.col("node"))
+    near = seen.join(least.withColumnRenamed("a", "node"), same)
     moved = near.where(F.col("b") > F.col("a")) if upwards else near
     moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not upwards:
