@@ -34,6 +34,7 @@ from tripmeter.llm.text_arrays import LOWER, mixed, slices, text_bytes, word_bou
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 25
 PARTS = 64
+MOST_LANGUAGES = 10_000
 ONE = 1_000_000
 COUNTS = "lang string, phrase string, count long"
 
@@ -160,12 +161,18 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _guess(pairs: DataFrame, wanted: int) -> DataFrame:
-    """Per language the score that ``wanted`` pairs reach, 0 where there are fewer."""
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"))
-    scores = pairs.groupBy("lang", "score").count().withColumn("reached", F.sum("count").over(best_first))
-    return scores.groupBy("lang").agg(
-        F.coalesce(F.max(F.when(F.col("reached") >= wanted, F.col("score"))), F.lit(0)).alias("guess")
-    )
+    """Per language a score that at least ``wanted`` pairs reach, 0 where there are fewer.
+
+    Scores are counted in classes, of which a language has 1300 at most. The result is broadcast unless
+    there are over ``MOST_LANGUAGES``.
+    """
+    best_first = Window.partitionBy("lang").orderBy(F.desc("class"))
+    classes = pairs.groupBy("lang", F.floor(64 * F.log2(F.col("score") + 1)).alias("class"))
+    classes = classes.agg(F.count("*").alias("count"), F.min("score").alias("score"))
+    classes = classes.withColumn("reached", F.sum("count").over(best_first))
+    reached = F.max(F.when(F.col("reached") >= wanted, F.col("score")))
+    guesses = tables.stored(classes.groupBy("lang").agg(F.coalesce(reached, F.lit(0)).alias("guess")), "guesses")
+    return F.broadcast(guesses) if guesses.count() <= MOST_LANGUAGES else guesses
 
 
 def _worth_opening(pairs: DataFrame, guesses: DataFrame, percent: int) -> DataFrame:
