@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import duck, same_rows
 from tests.conftest import data_dir
-from tripmeter.plans import run_logs, run_logs_sql, trips, trips_sql
+from tripmeter.plans import feed, feed_sql, run_logs, run_logs_sql, trips, trips_sql
 
 CASES = [
     (trips.monthly_cash_totals, trips_sql.MONTHLY_CASH_TOTALS, True),
@@ -44,6 +44,13 @@ CASES = [
     (trips.fill_months, trips_sql.FILL_MONTHS, True),
     (trips.area_trip_flows, trips_sql.AREA_TRIP_FLOWS, False),
     (trips.taxi_shifts, trips_sql.TAXI_SHIFTS, False),
+    (trips.busy_taxis, trips_sql.BUSY_TAXIS, False),
+    (trips.waits_after_dropoff, trips_sql.WAITS_AFTER_DROPOFF, False),
+    (trips.missing_trip_days, trips_sql.MISSING_TRIP_DAYS, False),
+    (trips.rebilled_trips, trips_sql.REBILLED_TRIPS, False),
+    (feed.recovered_feed_trips, feed_sql.RECOVERED_FEED_TRIPS, False),
+    (run_logs.run_time_changes, run_logs_sql.RUN_TIME_CHANGES, False),
+    (run_logs.setting_comparisons, run_logs_sql.SETTING_COMPARISONS, False),
     (run_logs.run_time_by_file_delay, run_logs_sql.RUN_TIME_BY_FILE_DELAY, False),
     (run_logs.run_time_by_host, run_logs_sql.RUN_TIME_BY_HOST, False),
     (run_logs.run_table, run_logs_sql.RUN_TABLE, False),

@@ -109,11 +109,12 @@ def test_imputed_job_writes_a_run_log(spark, scratch):
     pointer = os.path.join(scratch, "dataPath.txt")
     with open(pointer, "w") as out:
         out.write("data/trips_2016_*.csv\n# comment\n")
-    log_dir = os.path.join(scratch, "logs")
+    log_dir = "file://" + os.path.join(scratch, "logs")
     result = files.monthly_cash_totals_imputed(spark, scratch, pointer, log_dir)
     assert {r["month"]: r["total"] for r in result.collect()}[1] == 8195.0
-    (log_name,) = os.listdir(log_dir)
-    text = open(os.path.join(log_dir, log_name), newline="").read()
+    folder = os.path.join(scratch, "logs")
+    (log_name,) = (name for name in os.listdir(folder) if not name.startswith("."))
+    text = open(os.path.join(folder, log_name), newline="").read()
     assert text.startswith("Config:  [(") and "Total time: " in text and text.endswith("\r\n")
     table = files.run_log_table(spark, os.path.join(log_dir, "*.log")).collect()[0]
     assert table["total_seconds"] is not None

@@ -72,6 +72,17 @@ def test_files_by_month_keep_every_text(spark, scratch, separator):
     assert Counter(map(str, typed.select(*TRIP_FIELDS).collect())) == Counter(map(str, trip_files.typed_trips(want).collect()))
 
 
+def test_files_by_month_drop_a_corrected_start(spark, scratch):
+    """The month that a trip left is replaced too, even when no other trip is left in it."""
+    folder = os.path.join(scratch, "by-month")
+    for start in ("2016-1-31 23:45:00", "2016-2-1 00:00:00"):
+        trip_files.write_files_by_month(_trips(spark, [{"taxi_id": "7", "trip_start_timestamp": start}]), folder)
+    assert [r["start_month"] for r in trip_files.read_files_by_month(spark, folder).collect()] == ["2016-02"]
+    with pytest.raises(FileExistsError, match="by-month"):
+        trip_files.write_files_by_month(_trips(spark, []), scratch)
+    assert trip_files.read_files_by_month(spark, folder).count() == 1
+
+
 def test_run_logs_are_sorted_into_runs_and_quarantine(spark, scratch):
     logs = spark.createDataFrame(list(LOGS.items()), "file string, content string")
     runs, quarantine = os.path.join(scratch, "runs"), os.path.join(scratch, "quarantine")

@@ -94,6 +94,21 @@ def require_timestamp(c) -> Column:
     return F.coalesce(loose_timestamp(t), F.raise_error(message).cast("timestamp_ntz"))
 
 
+def local_seconds(ts) -> Column:
+    """Seconds since 1970 on the local clock of a timestamp without zone."""
+    t = _col(ts)
+    clock = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.unix_date(t.cast("date")).cast("long") * 86_400 + clock
+
+
+def from_local_seconds(seconds) -> Column:
+    """The timestamp without zone that ``local_seconds`` turns into ``seconds``."""
+    s = _col(seconds)
+    clock = F.pmod(s, F.lit(86_400)).cast("int")
+    day = F.date_from_unix_date(F.floor(s / 86_400).cast("int"))
+    return day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), clock.cast("decimal(18,6)"))
+
+
 def month_or_default(ts, default: int = 1) -> Column:
     """Month of a typed timestamp, or ``default`` when it is null."""
     return F.coalesce(F.month(_col(ts)), F.lit(default))

@@ -16,6 +16,10 @@ def malformed_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.line_report(feed_lines(spark, tables_dir))
 
 
+def recovered_feed_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.recovered_trips(feed_lines(spark, tables_dir))
+
+
 def strict_start_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict.strict_start_violations(feed.wellformed_records(feed_lines(spark, tables_dir)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.functions import logs
-from tripmeter.operators import run_stats
+from tripmeter.operators import run_comparisons, run_stats
 from tripmeter.sources import run_logs as run_log_source
 from tripmeter.sources.tables import read_table
 
@@ -71,6 +71,14 @@ def run_time_by_host(spark: SparkSession, tables_dir: str, factor: float = 2.0)
     return run_stats.run_time_by_host(runs, factor)
 
 
+def run_time_changes(spark: SparkSession, tables_dir: str, days: int = 14, factor: float = 1.1) -> DataFrame:
+    return run_comparisons.run_time_changes(run_table(spark, tables_dir), days, factor)
+
+
+def setting_comparisons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_comparisons.setting_comparisons(run_table(spark, tables_dir))
+
+
 def store_run_logs(logs_df: DataFrame, runs_path: str, quarantine_path: str) -> None:
     """Write usable runs to a new run table, and other logs' names with the reason to a new quarantine table."""
     rejected = run_stats.run_log_validation(logs_df)

@@ -92,3 +92,35 @@ SELECT regexp_extract_all({_CONFIG_LINE}, '{_HOST_PAIR}', 1)[1] AS host,
        count(*)::BIGINT AS runs, count(*) FILTER (slow)::BIGINT AS slow_runs,
        median(relative_time) AS median_relative_time
 FROM ({_BESIDE_MEDIAN}) b JOIN run_logs ON file = file_name GROUP BY ALL"""
+
+RUN_TIME_CHANGES = f"""
+WITH runs AS (
+  SELECT TRY_CAST(regexp_extract(file, '^([0-9]{{1,11}})\\.log$', 1) AS BIGINT) // 86400 AS ran, relative_time
+  FROM ({_BESIDE_MEDIAN}) WHERE relative_time IS NOT NULL
+), days AS (SELECT DISTINCT ran AS day FROM runs WHERE ran IS NOT NULL
+), medians AS (
+  SELECT day, median(relative_time) FILTER (ran < day) AS before, median(relative_time) FILTER (ran >= day) AS after
+  FROM days JOIN runs ON ran BETWEEN day - 14 AND day + 13 GROUP BY day
+), sized AS (
+  SELECT *, nullif(after, 0) / nullif(before, 0) AS change, greatest(change, 1 / change) AS size FROM medians
+)
+SELECT DATE '1970-01-01' + day::INTEGER AS day, before, after, change,
+       coalesce(size > 1.1, false) AND NOT EXISTS (
+         SELECT 1 FROM sized o WHERE o.day <> s.day AND abs(o.day - s.day) < 14
+         AND (o.size > s.size OR o.size = s.size AND o.day < s.day)) AS changed
+FROM sized s"""
+
+# Every run is compared with every run of the other setting.
+SETTING_COMPARISONS = f"""
+WITH runs AS (
+  SELECT cores, driver_memory, total_seconds AS t FROM ({RUN_TABLE})
+  WHERE cores IS NOT NULL AND driver_memory IS NOT NULL AND total_seconds IS NOT NULL
+), sizes AS (SELECT cores, driver_memory, count(*)::BIGINT AS n FROM runs GROUP BY ALL
+), shares AS (
+  SELECT a.cores, a.driver_memory, b.cores AS other_cores, b.driver_memory AS other_driver_memory,
+         avg(CASE WHEN a.t < b.t THEN 1.0 WHEN a.t = b.t THEN 0.5 ELSE 0.0 END) AS faster_share
+  FROM runs a JOIN runs b ON (a.cores = b.cores) <> (a.driver_memory = b.driver_memory) GROUP BY ALL
+)
+SELECT s.cores, s.driver_memory, other_cores, other_driver_memory, a.n AS runs, b.n AS other_runs, faster_share
+FROM shares s JOIN sizes a ON a.cores = s.cores AND a.driver_memory = s.driver_memory
+              JOIN sizes b ON b.cores = other_cores AND b.driver_memory = other_driver_memory"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates
-from tripmeter.operators import imputed, quality, standard, strict, travel
+from tripmeter.operators import fleet, forecasts, imputed, quality, standard, strict, travel
 from tripmeter.schema import SOURCE_FILE
 from tripmeter.sources import pointers, trip_files
 from tripmeter.sources.tables import read_table
@@ -159,6 +159,18 @@ def expected_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return travel.expected_fares(raw_trips(spark, tables_dir))
 
 
+def busy_taxis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.busy_taxis(raw_trips(spark, tables_dir))
+
+
+def waits_after_dropoff(spark: SparkSession, tables_dir: str, gap_hours: int = 8) -> DataFrame:
+    return fleet.waits_after_dropoff(raw_trips(spark, tables_dir), gap_hours)
+
+
+def pickup_forecast(spark: SparkSession, tables_dir: str, month: str = "2016-12") -> DataFrame:
+    return forecasts.pickup_forecast(raw_trips(spark, tables_dir), month)
+
+
 # Data quality ----------------------------------------------------------------------------------
 
 
@@ -190,6 +202,14 @@ def trip_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.trip_total_mismatch(raw_trips(spark, tables_dir))
 
 
+def missing_trip_days(spark: SparkSession, tables_dir: str, year: int = 2016, least_share: float = 0.5) -> DataFrame:
+    return fleet.missing_trip_days(raw_trips(spark, tables_dir), year, least_share)
+
+
+def rebilled_trips(spark: SparkSession, tables_dir: str, minutes: int = 15) -> DataFrame:
+    return fleet.rebilled_trips(raw_trips(spark, tables_dir), minutes)
+
+
 # Typed, default-filling rules ------------------------------------------------------------------
 
 
@@ -283,5 +303,3 @@ def fill_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strict.require_start_timestamps(raw_trips(spark, tables_dir))
-
-

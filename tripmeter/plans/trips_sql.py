@@ -274,3 +274,65 @@ WITH trips AS (
 )
 SELECT taxi_id, min(s) AS shift_start, max(e) AS shift_end, count(*)::BIGINT AS trips, sum(amount) AS takings
 FROM numbered GROUP BY taxi_id, shift"""
+
+_DISTINCT_TRIPS = "SELECT DISTINCT * EXCLUDE (source_file) FROM taxi_trips"
+
+# Every quarter hour in which a taxi is busy is listed, then the changes in their number are kept.
+BUSY_TAXIS = f"""
+WITH rides AS (
+  SELECT taxi_id, {typed_ts('trip_start_timestamp')} AS s, {typed_ts('trip_end_timestamp')} AS e FROM taxi_trips
+), busy AS (
+  SELECT DISTINCT taxi_id, unnest(generate_series(time_bucket(INTERVAL 15 MINUTE, s), time_bucket(INTERVAL 15 MINUTE, e),
+                                                  INTERVAL 15 MINUTE)) AS q
+  FROM rides WHERE taxi_id IS NOT NULL AND e >= s
+), counts AS (SELECT q, count(*) AS n FROM busy GROUP BY q
+), steps AS (
+  SELECT * FROM counts UNION ALL
+  SELECT q + INTERVAL 15 MINUTE, 0 FROM counts WHERE q + INTERVAL 15 MINUTE NOT IN (SELECT q FROM counts)
+)
+SELECT q AS quarter_hour, n::BIGINT AS busy_taxis
+FROM (SELECT *, lag(n, 1, 0) OVER (ORDER BY q) AS earlier FROM steps) WHERE n <> earlier"""
+
+# Every trip is joined with all later starts of its taxi.
+WAITS_AFTER_DROPOFF = f"""
+WITH trips AS (
+  SELECT row_number() OVER () AS id, taxi_id, {typed_ts('trip_start_timestamp')} AS s, {typed_ts('trip_end_timestamp')} AS e,
+         {typed_int('dropoff_community_area')} AS area
+  FROM ({_DISTINCT_TRIPS})
+), kept AS (SELECT * FROM trips WHERE taxi_id IS NOT NULL AND e >= s
+), waits AS (
+  SELECT a.id, any_value(a.area) AS area, min(epoch(b.s) - epoch(a.e)) / 60 AS wait
+  FROM kept a LEFT JOIN kept b ON a.taxi_id = b.taxi_id AND b.s >= a.e AND a.id <> b.id GROUP BY a.id
+)
+SELECT area AS dropoff_area, count(*)::BIGINT AS trips, count(*) FILTER (wait <= 480)::BIGINT AS followed,
+       median(wait) FILTER (wait <= 480) AS median_wait_minutes
+FROM waits GROUP BY area"""
+
+MISSING_TRIP_DAYS = f"""
+WITH starts AS (
+  SELECT CAST({typed_ts('trip_start_timestamp')} AS DATE) AS day FROM ({_DISTINCT_TRIPS})
+), days AS (
+  SELECT g.day, count(s.day) AS trips
+  FROM (SELECT CAST(unnest(generate_series(DATE '2016-01-01', DATE '2016-12-31', INTERVAL 1 DAY)) AS DATE) AS day) g
+  LEFT JOIN starts s ON s.day = g.day GROUP BY g.day
+)
+SELECT a.day, any_value(a.trips)::BIGINT AS trips, median(b.trips) AS usual_trips,
+       any_value(a.trips) < 0.5 * median(b.trips) AS incomplete
+FROM days a JOIN days b ON abs(a.day - b.day) IN (7, 14, 21, 28) GROUP BY a.day"""
+
+REBILLED_TRIPS = f"""
+WITH trips AS (
+  SELECT taxi_id, {truncated('trip_seconds')} AS seconds, {lenient('trip_miles')} AS miles,
+         {typed_ts('trip_start_timestamp')} AS s, payment_type, {lenient('trip_total')} AS amount
+  FROM ({_DISTINCT_TRIPS})
+), kept AS (
+  SELECT *, CASE WHEN payment_type = 'Cash' AND miles > 1 AND seconds > 60 AND isfinite(amount) THEN amount END AS cash
+  FROM trips WHERE taxi_id IS NOT NULL AND s IS NOT NULL AND seconds > 0 AND miles > 0 AND isfinite(miles)
+), opened AS (
+  SELECT *, s - lag(s) OVER w > INTERVAL 15 MINUTE AS opens FROM kept WINDOW w AS (PARTITION BY taxi_id, seconds, miles ORDER BY s)
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id, seconds, miles ORDER BY s RANGE UNBOUNDED PRECEDING) AS journey FROM opened
+)
+SELECT taxi_id, seconds, miles, min(s) AS first_start, max(s) AS last_start, count(*)::BIGINT AS versions,
+       CASE WHEN count(cash) > 1 THEN sum(cash) - max(cash) ELSE 0 END AS cash_excess
+FROM numbered GROUP BY taxi_id, seconds, miles, coalesce(journey, 0) HAVING count(*) > 1"""

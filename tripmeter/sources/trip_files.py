@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates, numbers
+from tripmeter.sources import storage
 from tripmeter.sources.paths import load
 from tripmeter.schema import RAW_TRIP_SCHEMA, SOURCE_FILE, TRIP_FIELDS, TYPED_FIELD_TYPES
 from pyspark.sql import types as T
@@ -69,10 +70,15 @@ def read_typed_trip_files(spark: SparkSession, paths, separator: str = ",") -> D
 def write_files_by_month(raw: DataFrame, folder: str, separator: str = ",") -> None:
     """Write raw trips as headed text files into ``<folder>/start_month=YYYY-MM``.
 
-    Trips without a readable start go to ``start_month=unknown``. Months that ``raw`` holds are
-    replaced, others are left as they are. Spark cuts large months into several files of even size.
+    Trips without a readable start go to ``start_month=unknown``. The months of an earlier run are all
+    replaced, those without trips now included; a folder that holds anything else is refused. Spark cuts
+    large months into several files of even size.
     A missing first field is written as ``""``, since a line of nothing but tabs would be skipped as blank.
     """
+    spark = raw.sparkSession
+    foreign = [name for name in storage.entries(spark, folder) if name[0] not in "._" and not name.startswith(f"{START_MONTH}=")]
+    if foreign:
+        raise FileExistsError(f"{folder} holds more than trips by month: {sorted(foreign)[:3]}")
     first, *others = TRIP_FIELDS
     month = F.date_format(dates.typed_timestamp("trip_start_timestamp"), "yyyy-MM")
     (
@@ -81,7 +87,7 @@ def write_files_by_month(raw: DataFrame, folder: str, separator: str = ",") -> N
         )
         .hint("rebalance", START_MONTH)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(START_MONTH)
         .options(sep=separator, **CSV_READ_OPTIONS)
         .csv(folder)
