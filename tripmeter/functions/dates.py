@@ -1,9 +1,9 @@
 """Reading dates and months from trip timestamp text.
 
 Trip timestamps are local times without a zone, usually written ``2016-3-7 08:15:00`` (month and
-day unpadded), sometimes padded, sometimes junk. All parsing goes through a pattern check and
-``try_make_timestamp_ntz``, so an invalid calendar date gives null instead of an error, and no
-session time zone ever shifts a value.
+day unpadded), sometimes padded, sometimes junk. All parsing goes through a pattern check and a
+``try_cast``, so an invalid calendar date gives null instead of an error, and no session time zone ever
+shifts a value.
 """
 
 from pyspark.sql import Column
@@ -45,18 +45,10 @@ def strip_time(c) -> Column:
     return F.regexp_replace(_col(c), CLOCK_TIME, "")
 
 
-def _parts(text: Column, n: int):
-    """The first ``n`` digit runs of ``text`` as integers (one split instead of n regex matches)."""
-    pieces = F.split(text, r"[^0-9]+", -1)
-    return [F.get(pieces, i).try_cast("int") for i in range(n)]
-
-
 def date_of_text(c) -> Column:
     """A 'year-M-d' text (four-digit year, one- or two-digit month and day) as a valid date, else null."""
     t = _col(c)
-    y, m, d = _parts(t, 3)
-    ts = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(_DATE), ts.cast("date"))
+    return F.when(t.rlike(_DATE), t.try_cast("date"))
 
 
 def month_of_text(c) -> Column:
@@ -70,9 +62,7 @@ def year_of_text(c) -> Column:
 
 
 def _timestamp(t: Column, pattern: str) -> Column:
-    y, mo, d, h, mi, s = _parts(t, 6)
-    valid = t.rlike(pattern) & (h <= 23) & (mi <= 59) & (s <= 59)
-    return F.when(valid, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(t.rlike(pattern), t.try_cast("timestamp_ntz"))
 
 
 def typed_timestamp(c) -> Column:
@@ -96,9 +86,8 @@ def require_timestamp(c) -> Column:
 
 def local_seconds(ts) -> Column:
     """Seconds since 1970 on the local clock of a timestamp without zone."""
-    t = _col(ts)
-    clock = F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-    return F.unix_date(t.cast("date")).cast("long") * 86_400 + clock
+    since = _col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return since.cast("interval second").cast("long")
 
 
 def from_local_seconds(seconds) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates, numbers
+from tripmeter.functions.once import select_once
 from tripmeter.operators import standard
 from tripmeter.schema import TRIP_FIELDS
 
@@ -18,7 +19,7 @@ QUARTER_HOUR = 900
 def _trips(raw: DataFrame, *columns: Column) -> DataFrame:
     """One row per different trip, with ``columns``."""
     record = F.unhex(F.sha2(F.to_json(F.struct(*TRIP_FIELDS)), 256))
-    return raw.select(record.alias("record"), *columns).distinct()
+    return select_once(raw, record.alias("record"), *columns).distinct()
 
 
 def _start() -> Column:
@@ -37,7 +38,7 @@ def busy_taxis(raw: DataFrame) -> DataFrame:
     taxi's trips are cut to the time that earlier ones leave free, so that adding them up counts a taxi
     once. The running total passes over one row per quarter hour of the time span at most.
     """
-    rides = raw.select("taxi_id", _start(), _end()).where(F.col("taxi_id").isNotNull() & (F.col("end") >= F.col("start")))
+    rides = select_once(raw, F.col("taxi_id"), _start(), _end()).where("taxi_id is not null and end >= start")
     quarter = lambda name: F.floor(F.col(name) / QUARTER_HOUR)
     busy = rides.groupBy("taxi_id", quarter("start").alias("first")).agg((F.max(quarter("end")) + 1).alias("free"))
     before = Window.partitionBy("taxi_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,7 +63,7 @@ def waits_after_dropoff(raw: DataFrame, gap_hours: int = 8) -> DataFrame:
     """
     area = numbers.typed_int("dropoff_community_area").alias("dropoff_area")
     trips = _trips(raw, F.col("taxi_id"), _start(), _end(), area)
-    trips = trips.where(F.col("taxi_id").isNotNull() & (F.col("end") >= F.col("start")))
+    trips = trips.where("taxi_id is not null and end >= start")
     rides = trips.groupBy("taxi_id", "start", "end", "dropoff_area").agg(F.count("*").alias("n"))
 
     moments = F.array(
@@ -70,7 +71,8 @@ def waits_after_dropoff(raw: DataFrame, gap_hours: int = 8) -> DataFrame:
         F.struct(F.col("end").alias("at"), F.lit(0).cast("long").alias("starts")),
     )
     moments = rides.select("taxi_id", F.inline(moments)).groupBy("taxi_id", "at").agg(F.sum("starts").alias("starts"))
-    later = Window.partitionBy("taxi_id").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
+    # Latest first, since Spark keeps a running least only from the first row on.
+    later = Window.partitionBy("taxi_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     next_start = F.min(F.when(F.col("starts") > 0, F.col("at"))).over(later)
     moments = moments.select("taxi_id", F.col("at").alias("end"), "starts", next_start.alias("next_start"))
 

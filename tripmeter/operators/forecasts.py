@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates, numbers
+from tripmeter.functions.once import select_once
+from tripmeter.sources.checkpoints import checkpointed
 
 WEEKS = 48
 HOUR, WEEK_HOURS = 3600, 168
 
 
-def pickup_forecast(raw: DataFrame, month: str = "2016-12", prior_trips: float = 30.0) -> DataFrame:
+def pickup_forecast(raw: DataFrame, month: str = "2016-12", prior_trips: float = 100.0) -> DataFrame:
     """Trips that start in each community area in every hour of ``month``, beside a forecast.
 
     The forecast learns from the 48 weeks before the month. An area's own count for an hour of the week
@@ -17,11 +19,12 @@ def pickup_forecast(raw: DataFrame, month: str = "2016-12", prior_trips: float =
     city's rhythm lead to expect, which weighs as much as ``prior_trips`` trips. Areas are those that any
     earlier trip starts in. Trips without a readable start or area are left out, repeats count.
 
-    Trips are summed by area and hour first; all that follows has one row per area and hour at most.
+    Trips are read once and summed by area and hour; all that follows has one row per area and hour at most.
     """
     start = dates.local_seconds(dates.typed_timestamp("trip_start_timestamp"))
-    hours = raw.select(numbers.typed_int("pickup_community_area").alias("pickup_area"), F.floor(start / HOUR).alias("hour"))
-    hours = hours.where("pickup_area is not null and hour is not null").groupBy("pickup_area", "hour").agg(F.count("*").alias("trips"))
+    hours = select_once(raw, numbers.typed_int("pickup_community_area").alias("pickup_area"), F.floor(start / HOUR).alias("hour"))
+    hours = hours.where("pickup_area is not null and hour is not null").groupBy("pickup_area", "hour")
+    hours = checkpointed(hours.agg(F.count("*").alias("trips")))
 
     begin = F.to_date(F.lit(f"{month}-01"))
     first, end = (F.unix_date(day).cast("long") * 24 for day in (begin, F.add_months(begin, 1)))
