@@ -73,7 +73,7 @@ def rendered(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
 def read_back(formatted: Column) -> Column:
     """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
     turns = F.split(formatted, TURN_END, -1)
-    head = r"(?s)^### ((?:[^\\:]|\\.)*): (.*)$"
+    head = r"(?s)^### ((?:[^\\:]|\\.)*+): (.*)$"
     return F.transform(
         F.slice(turns, F.lit(1), F.size(turns) - 1),
         lambda turn: F.struct(
