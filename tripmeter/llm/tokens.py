@@ -32,12 +32,12 @@ class TokenIds:
     """Encodes texts with tiktoken, by the vocabulary and to the same ids as the tokenizer file.
 
     That library splits a text by a pattern that fails on very long white space. Such texts go to the
-    slower library that the file is written for.
+    slower library that the file is written for, as do texts that hold one of its special tokens.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         letters = _byte_letters()
         ranks = {bytes(letters[c] for c in token): rank for token, rank in vocabulary.items()}
@@ -45,7 +45,8 @@ class TokenIds:
 
     def __call__(self, text: str) -> bytes:
         """The text's ids as little-endian 32-bit numbers."""
-        if len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text):
+        long_space = len(text) >= LONG_SPACE and re.search(rf"(?<!\s)\s{{{LONG_SPACE}}}", text)
+        if long_space or any(token in text for token in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
         return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
