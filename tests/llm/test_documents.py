@@ -92,6 +92,27 @@ def test_secrets(spark):
     assert cut(51, rows[51].random) == [("random", random_token)]
 
 
+def test_random_keys_are_found_in_long_texts(spark):
+    """A corpus whose own secrets are all hexadecimal; all keys are made up for the test."""
+    chance = random.Random(6)
+    parts = ["con", "fig", "ura", "tion", "direc", "tory", "max", "imum", "par", "size", "the", "ing", "and", "_"]
+    word = lambda: "".join(chance.choices(parts, k=chance.randint(2, 9)))
+    words = [word() for _ in range(200)]
+    texts = {i: " ".join(chance.choices(words, k=60)) + " token=" + "".join(chance.choices("0123456789abcdef", k=32)) for i in range(100)}
+    alphabets = [string.ascii_lowercase, string.ascii_lowercase + string.digits, string.ascii_letters + string.digits]
+    keys = ["".join(chance.choices(alphabets[i % 3], k=40)) for i in range(300)]
+    texts[200] = " ".join(keys)
+    texts[201] = " ".join(chance.choices([w for w in words if len(w) > 19] + ["0af3" * 8], k=100_000))
+    texts[202] = "é" + "x9Q/" * 250_000
+    rows = {r.doc_id: r for r in secret_scan.secret_spans(documents(spark, texts)).collect()}
+    found = {texts[200][s["start"] : s["end"]] for s in rows[200].random}
+    assert found <= set(keys) and len(found) > 0.95 * len(keys)
+    assert not any(rows[i].random for i in [*range(100), 201])
+    hexadecimal = [(m.start(), m.end()) for m in re.finditer("[0-9a-f]{24,}", texts[201])]
+    assert [(s["start"], s["end"]) for s in rows[201].known] == hexadecimal
+    assert [(s["start"], s["end"]) for s in rows[202].random] in ([], [(1, 1_000_001)])
+
+
 def test_fingerprints(spark):
     texts = ODD | {i: " ".join(f"w{(i * 7919 + k) % 10007}" for k in range(400)) for i in range(10, 20)} | {30: "same", 31: "same"}
     order = sorted(texts, reverse=True)
@@ -132,7 +153,6 @@ def test_packing(spark):
         assert r.start * 4 == len(ids[r.doc_id]) and 1 <= r.length <= 100
         ids[r.doc_id] += r.ids
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     whole = tokenizer.encode_batch([t or "" for t in texts.values()], add_special_tokens=False)
     assert dict(ids) == {i: np.array([*w.ids, 0], dtype="<u4").tobytes() for i, w in zip(texts, whole)}
     rows = packing.packed(pieces.drop("ids"), capacity=100, group_pieces=40).collect()

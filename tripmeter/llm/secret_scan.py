@@ -1,18 +1,20 @@
 """Secrets in texts: known formats, and random strings that read unlike ordinary identifiers.
 
 Three formats are always reported: assigned credentials, access keys and long hexadecimal strings.
-Two first-order character models then judge the other long tokens: one learnt from secret values, the
+Two first-order character models then judge the other long tokens: one learnt from random keys, the
 other from ordinary words. A token is reported when the first explains it better by a clear margin of
-log-likelihood. Everything runs as DataFrame expressions; positions are in characters.
+log-likelihood. Everything runs as DataFrame expressions, in time proportional to the length of a text;
+positions are in characters.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Callable
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmeter.llm import tables
@@ -25,33 +27,74 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 WORD = r"[A-Za-z0-9_]{6,}"
-ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABET = LOWER + UPPER + DIGITS + "+/_=-"
+#: Characters that keys are commonly drawn from.
+KEY_ALPHABETS = (DIGITS + "abcdef", LOWER, LOWER + DIGITS, UPPER + DIGITS, LOWER + UPPER + DIGITS, LOWER + UPPER + DIGITS + "+/", LOWER + UPPER + DIGITS + "_-")
+KEYS, KEY_CHARS = 7000, 32
 MARGIN = 12.0
 PRIOR_PAIRS = 20
 SAMPLE_DOCUMENTS = 5000
+BLOCK = 256
 KINDS = ("assign", "access", "hex", "random")
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often inner functions mention it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(numbers: Column) -> Column:
+    """0 and the running sums of a short array."""
+    zero = F.array(F.lit(0))
+    return F.aggregate(numbers, zero, lambda sums, n: F.concat(sums, F.array(F.element_at(sums, -1) + n)))
+
+
+def running_sums(numbers: Column) -> Column:
+    """Running sums of an array of any length.
+
+    Appending to an array copies it, so sums are built within blocks and then raised by the blocks before.
+    """
+
+    def in_blocks(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: _running(F.slice(numbers, start, BLOCK)))
+
+    def raised(blocks: Column) -> Column:
+        before = F.slice(_running(F.transform(blocks, lambda sums: F.element_at(sums, -1))), 1, F.size(blocks))
+        return F.flatten(
+            F.zip_with(blocks, before, lambda sums, n: F.transform(F.slice(sums, F.lit(2), F.size(sums) - 1), lambda x: x + n))
+        )
+
+    return _bound(_bound(numbers, in_blocks), raised)
+
+
 def located(text: Column, pattern: str, kind: str) -> Column:
     """All leftmost non-overlapping matches as an array of ``start``, ``end``, ``kind`` and ``match``.
 
     The pieces between matches and the matches themselves add up to the positions.
     """
-    begin = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,kind:string,match:string>>").alias("found")
-    )
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
-    )
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,match:string>>")
+
+    def spans(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        span = lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), match.alias("match")
+        )
+        return F.zip_with(ends, matches, span)
+
+    found = _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).alias("found"))
 
-    spans = F.filter(F.aggregate(pairs, begin, add)["found"], lambda s: s["match"].isNotNull())
-    return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(begin["found"])
+def _blanked(text: Column) -> Column:
+    """``text`` with spaces in place of the known formats, so that tokens keep their positions."""
+    assigned = ASSIGNED.removesuffix("+)") + f"{{{ASSIGNED_VALUE_CHARS},}})"
+    known = f"{assigned}|{ACCESS_KEY}|{HEXADECIMAL}"
+    spaces = F.transform(F.regexp_extract_all(text, F.lit(known), F.lit(0)), lambda match: F.repeat(F.lit(" "), F.length(match)))
+    parts = F.zip_with(F.split(text, known, -1), spaces, lambda gap, blank: F.concat(gap, F.coalesce(blank, F.lit(""))))
+    return F.array_join(parts, "")
 
 
 def known_formats(text: Column) -> Column:
@@ -61,12 +104,24 @@ def known_formats(text: Column) -> Column:
     return F.concat(assigned, located(text, ACCESS_KEY, "access"), located(text, HEXADECIMAL, "hex"))
 
 
+def _pairs(token: Column, pair: Callable[[Column, Column], Column]) -> Column:
+    """``pair`` of every two neighbouring characters."""
+    use = lambda chars: F.zip_with(F.slice(chars, F.lit(1), F.size(chars) - 1), F.slice(chars, F.lit(2), F.size(chars)), pair)
+    return _bound(F.split(token, ""), use)
+
+
 def _pair_counts(tokens: DataFrame) -> dict[tuple[str, str], int]:
     """How often one character follows another; at most the square of the alphabet comes back."""
-    at = F.explode(F.sequence(F.lit(1), F.length("token") - 1))
-    pairs = tokens.where(F.length("token") > 1).select("token", at.alias("at"))
-    pairs = pairs.select(F.expr("substring(token, at, 1)").alias("a"), F.expr("substring(token, at + 1, 1)").alias("b"))
-    return {(r["a"], r["b"]): r["count"] for r in pairs.groupBy("a", "b").count().collect()}
+    pairs = tokens.where(F.length("token") > 1).select(F.explode(_pairs(F.col("token"), lambda a, b: F.concat(a, b))).alias("pair"))
+    return {tuple(r["pair"]): r["count"] for r in pairs.groupBy("pair").count().collect()}
+
+
+def random_keys(spark: SparkSession, seed: int = 0) -> DataFrame:
+    """Random strings (``token``) over all of ``KEY_ALPHABETS`` in turn; the same seed gives the same ones."""
+    letters = F.element_at(F.array(*map(F.lit, KEY_ALPHABETS)), (F.col("id") % len(KEY_ALPHABETS) + 1).cast("int"))
+    chance = lambda i: F.pmod(F.xxhash64(F.lit(seed), F.col("id"), i), F.length(letters)).cast("int")
+    chars = F.transform(F.sequence(F.lit(1), F.lit(KEY_CHARS)), lambda i: F.substring(letters, chance(i) + 1, F.lit(1)))
+    return spark.range(KEYS).select(F.array_join(chars, "").alias("token"))
 
 
 def _log_chances(counts: dict[tuple[str, str], int]) -> list[float]:
@@ -95,30 +150,28 @@ def log_ratios(secrets: DataFrame, words: DataFrame) -> list[float]:
 
 
 def trained(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[float]:
-    """Log ratios learnt from about ``sample_documents`` documents, fewer if there are fewer.
+    """Log ratios learnt from random keys, and from about ``sample_documents`` documents, fewer if there are fewer.
 
-    Matches of the known formats are the samples of secrets. Ordinary are words outside them that two
-    documents hold at least, since a random string hardly comes twice.
+    The samples of secrets are ``random_keys``, since the secrets of a corpus seldom show all that keys
+    can be drawn from. Ordinary are words outside the known formats that two documents hold at least,
+    since a random string hardly comes twice.
     """
     texts = tables.identified(docs)
     share = min(1.0, sample_documents / max(1, texts.count()))
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     sample = texts.where(chosen).withColumn("text", F.coalesce("text", F.lit("")))
-    secret = F.explode(F.transform(known_formats(F.col("text")), lambda s: F.regexp_extract(s["match"], r"[^\s:=\"']+$", 0)))
     rest = F.regexp_replace("text", f"{ASSIGNED}|{ACCESS_KEY}|{HEXADECIMAL}", " ")
     word = F.explode(F.regexp_extract_all(rest, F.lit(WORD), F.lit(0)))
     words = sample.select("doc_id", word.alias("token")).distinct().groupBy("token").count().where("count > 1")
-    return log_ratios(sample.select(secret.alias("token")), words.select("token"))
+    return log_ratios(random_keys(docs.sparkSession), words.select("token"))
 
 
 def likelihood_ratio(token: Column, ratios: list[float]) -> Column:
     """Sum of the log ratios over a token's neighbouring characters."""
     table = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
-    code = lambda i: F.position(F.substring(token, i, F.lit(1)), F.lit(ALPHABET)) - 1
-    pairs = F.sequence(F.lit(1), F.length(token) - 1)
-    return F.aggregate(
-        pairs, F.lit(0.0), lambda total, i: total + F.get(table, code(i) * len(ALPHABET) + code(i + 1))
-    )
+    code = lambda char: F.position(char, F.lit(ALPHABET)) - 1
+    pairs = _pairs(token, lambda a, b: F.get(table, code(a) * len(ALPHABET) + code(b)))
+    return F.aggregate(pairs, F.lit(0.0), lambda total, ratio: total + ratio)
 
 
 def secret_spans(docs: DataFrame, ratios: list[float] | None = None, margin: float = MARGIN) -> DataFrame:
@@ -139,10 +192,10 @@ def secret_spans(docs: DataFrame, ratios: list[float] | None = None, margin: flo
     found = texts.select(
         "doc_id",
         F.array_sort(F.transform(known_formats(F.col("text")), order)).alias("known"),
-        located(F.col("text"), TOKEN, "random").alias("tokens"),
+        located(_blanked(F.col("text")), TOKEN, "random").alias("tokens"),
     )
     free = lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-    random = F.filter("tokens", lambda t: free(t) & (likelihood_ratio(t["match"], ratios) > margin))
+    random = F.filter("tokens", lambda t: (likelihood_ratio(t["match"], ratios) > margin) & free(t))
     return found.select(tables.original_id(), "known", F.transform(random, order).alias("random"))
 
 
