@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tripmeter.llm import tables
 from tripmeter.llm.text_arrays import LOWER, mixed, slices, text_bytes, word_bounds, word_hashes
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 FILTER_BITS = 25
 PARTS = 64
 MOST_LANGUAGES = 10_000
@@ -53,7 +53,7 @@ class Words:
         data = LOWER[data]
         starts, ends = word_bounds(data, offsets, _IN_WORD)
         text = np.searchsorted(offsets, starts, side="right") - 1
-        self.piece = np.cumsum(_BREAKS[data])[starts] + text
+        self.piece = np.cumsum(_BREAKS[data], dtype=np.int32)[starts] + text
         self.bytes = data, starts, ends
 
         bounds = np.concatenate([[0], np.cumsum(ends - starts)])
