@@ -45,10 +45,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: left out, once or twice."""
-    mixed = mixing.mixed(docs).where("copies > 0")
-    repeated = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """Each document as often as the mix takes it: left out, once or twice.
+
+    Other columns travel in one of their own, so that their names don't meet those of the mix.
+    """
+    used = ["doc_id", "text", "source"]
+    others = F.struct(F.lit(0).alias("_none"), *(c for c in docs.columns if c not in used)).alias("others")
+    mixed = mixing.mixed(docs.select(*used, others)).where("copies > 0")
+    repeated = mixed.select(*used, "others", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return repeated.select(*(c if c in used else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

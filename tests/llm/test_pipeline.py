@@ -26,6 +26,16 @@ def test_duplicate_stages_keep_one_row_of_each_group(spark):
     assert {k: n for k, n in left.items() if k not in group} == {(None, other): 1, (2, "b"): 1, (2, "c"): 1}
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["size", "target", "copies", "_class", "_rank", "others"]
+    rows = [(i, "some words " * (i % 7), "ab"[i % 2], *[i + 99] * len(names)) for i in range(200)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, {', '.join(f'{name} int' for name in names)}")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows)
+    assert mixed.count() > 200
+
+
 def test_toxic_rows_without_id_go(spark, scratch):
     # Insults are replaced by one harmless word; labels are made up for the test.
     chance = random.Random(8)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmeter.sources.checkpoints import checkpoint_folder
+
 NO_ID = -(2**63)
 ROW = "_row"
 
@@ -74,12 +75,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later steps don't repeat the work, and a lost executor costs only the
     step that ran on it. All executors must reach the folder (``spark.checkpoint.dir``).
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="checkpoints-")
-        context.setCheckpointDir(folder)
+    spark, folder = df.sparkSession, checkpoint_folder(df.sparkSession)
     path = f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
