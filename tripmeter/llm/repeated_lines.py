@@ -6,8 +6,8 @@ bitmap per document that says which of its lines go.
 
 Hashes are range-partitioned together with the document, and sorted by hash, document and position.
 So a line that stands in a third of all documents spreads over many tasks, each of which streams
-its first occurrence in every document and passes on one count per line. Every step is a DataFrame
-expression.
+its first occurrence in every document and passes on one count per line. Hashed lines are stored, so
+that texts are split only once for them. Every step is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -53,15 +53,20 @@ def drop_bitmaps(texts: DataFrame, min_documents: int, keep_first: bool = False)
     documents hold are dropped; with ``keep_first`` the first one, by id and position, stays.
     """
     order = ["high", "low", "doc_id", "alone"]
-    places = line_places(texts).repartitionByRange(*order)
-    places = places.sortWithinPartitions(*order, "row", "position")
-    firsts = places.groupBy(*order).agg(F.min(F.struct("row", "position")).alias("place"))
+    places = tables.stored(line_places(texts), "lines")
+    ranged = places.repartitionByRange(*order).sortWithinPartitions(*order, "row", "position")
+    firsts = ranged.groupBy(*order).agg(F.min(F.struct("row", "position")).alias("place"), F.count("*").alias("places"))
     shared = (
         firsts.groupBy("high", "low")
-        .agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "place")).alias("first"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.sum("places").alias("places"),
+            F.min(F.struct("doc_id", "place")).alias("first"),
+        )
         .where(F.col("documents") >= min_documents)
     )
-    dropped = places.join(shared, ["high", "low"])
+    shared = tables.stored(shared, "shared-lines")
+    dropped = tables.joined_to_groups(places, shared, ["high", "low"], "places", places.count())
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", F.struct("row", "position")) != F.col("first"))
     bit = F.expr(f"shiftleft(1L, cast(position % {WORD_BITS} as int))")

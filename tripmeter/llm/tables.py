@@ -57,7 +57,7 @@ def original_id(name: str = "doc_id") -> Column:
     return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
 
 
-def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+def joined_to_groups(rows: DataFrame, groups: DataFrame, key: str | list[str], size: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with the one row per ``key`` of ``groups``; ``size`` counts a key's rows.
 
     ``total`` is the number of rows. Keys with over a thousandth of them are fewer than a thousand, so
