@@ -58,9 +58,13 @@ def test_equals_brute_force(spark, monkeypatch, list_block, set_block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == brute_force(texts)
 
 
-def test_empty_table_and_missing_ids(spark):
-    docs = documents(spark, {1: "a b c"})
-    assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
-    nameless = docs.selectExpr("cast(null as long) doc_id", "text")
-    rows = near_duplicates.near_duplicates(nameless.union(docs.select("doc_id", "text"))).collect()
-    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows) == [(0, None, True), (1, None, False)]
+def test_empty_table(spark):
+    assert near_duplicates.near_duplicates(documents(spark, {1: "a b c"}).limit(0)).count() == 0
+
+
+def test_rows_without_id_are_documents_of_their_own(spark):
+    rows = [(None, "a b c"), (None, "A b c"), (None, "x y z"), (7, "x y z"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs).collect()
+    groups = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in found)
+    assert groups == [(0, 0, 0, True), (0, 1, 0, False), (0, 1, 0, True), (0, 1, 7, False), (7, 1, 7, True)]

@@ -14,8 +14,8 @@ threshold; groups are what links connect. The steps:
 4. What these links connect is compared on the full shingle sets, again returning only links that
    connect something new.
 
-Long lists and large groups are dealt into blocks of bounded size, and each pair of blocks is a
-task of its own: nothing is capped, and no step returns all pairs of a group.
+Long lists and large groups are dealt into blocks of bounded size (``meetings``): nothing is capped, no
+step returns all pairs of a group, and texts of a group of near copies move about once.
 """
 
 from __future__ import annotations
@@ -32,13 +32,15 @@ from pyspark.sql import functions as F
 from tripmeter.llm import tables
 from tripmeter.llm.components import components
 from tripmeter.llm.groups import spanning_links, whole_groups
+from tripmeter.llm.meetings import DEALT, spanning_group_links
 from tripmeter.llm.text_arrays import LOWER, mixed, slices, text_bytes, word_bounds, word_hashes
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
 MATCHES = 32
-LIST_BLOCK = 4096
-SET_BLOCK = 1_000_000
+LIST_BLOCK = 2048
+SET_BLOCK = 250_000
+NAMELESS = 2**63 - 2**53
 
 _ORDER_CODES = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTORS = mixed(np.arange(101, 101 + COORDINATES, dtype=np.uint64)) | np.uint64(1)
@@ -103,13 +105,6 @@ def _coordinate_values(signature: Column) -> Column:
     )
 
 
-def _block_pairs(blocks: Column, member: Column) -> Column:
-    """The pairs of blocks in which a member meets all others of its group."""
-    own = F.pmod(F.xxhash64(member), blocks).cast("int")
-    others = F.sequence(F.lit(0), blocks.cast("int") - 1)
-    return F.explode(F.transform(others, lambda i: F.struct(F.least(own, i).alias("low"), F.greatest(own, i).alias("high"))))
-
-
 def _links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     a = np.concatenate([p[0] for p in pairs]) if pairs else np.empty(0, dtype=np.int64)
     b = np.concatenate([p[1] for p in pairs]) if pairs else np.empty(0, dtype=np.int64)
@@ -118,8 +113,8 @@ def _links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _collided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between members of posting lists that agree in enough coordinates."""
-    for table, bounds in whole_groups(batches, ["value", "low", "high"]):
-        member = table.column("doc_id").to_numpy()
+    for table, bounds in whole_groups(batches, ["group", "low", "high"]):
+        member = table.column("node").to_numpy()
         data, _ = text_bytes(table.column("signature").combine_chunks())
         coordinates = data.view(np.uint32).reshape(len(member), COORDINATES)
         sizes = np.diff(bounds)
@@ -145,14 +140,13 @@ def _collided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
-        columns = [batch.column(c) for c in ("component", "low", "high", "doc_id")]
-        yield pa.RecordBatch.from_arrays([*columns, sets], ["component", "low", "high", "doc_id", "shingles"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in DEALT), sets], [*DEALT, "shingles"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Links within groups whose full sets reach the threshold."""
-    for table, bounds in whole_groups(batches, ["component", "low", "high"]):
-        member = table.column("doc_id").to_numpy()
+    for table, bounds in whole_groups(batches, ["group", "low", "high"]):
+        member = table.column("node").to_numpy()
         data, offsets = text_bytes(table.column("shingles").combine_chunks())
         shingles, offsets = data.view(np.uint64), offsets // 8
         pairs = []
@@ -194,17 +188,43 @@ def _candidate_links(sets: DataFrame) -> DataFrame:
         .where(F.size("lists") >= MATCHES)
         .withColumn("lists", F.slice("lists", F.lit(1), F.size("lists") - MATCHES + 1))
     )
-    blocks = F.ceil(F.col("count") / LIST_BLOCK)
-    return (
-        prefixes.join(sets.select("doc_id", "signature"), "doc_id")
-        .select("doc_id", "signature", F.explode("lists").alias("list"))
-        .select("doc_id", "signature", "list.*")
-        .withColumn("pair", _block_pairs(blocks, F.col("doc_id")))
-        .select("value", "pair.*", "doc_id", "signature")
-        .repartition("value", "low", "high")
-        .sortWithinPartitions("value", "low", "high")
-        .mapInArrow(_collided, "a long, b long")
+    members = tables.stored(prefixes, "prefixes").select(F.col("doc_id").alias("node"), F.explode("lists").alias("list"))
+    members = members.select(
+        F.col("list.value").alias("group"), "node", F.lit(1).alias("size"), F.col("list.count").alias("group_size")
     )
+    signatures = sets.select(F.col("doc_id").alias("node"), "signature")
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        return _grouped(dealt.join(signatures, "node")).mapInArrow(_collided, "a long, b long")
+
+    return spanning_group_links(members, LIST_BLOCK, linked)
+
+
+def _grouped(dealt: DataFrame) -> DataFrame:
+    return dealt.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high")
+
+
+def _confirmed_links(candidates: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links, checked on full shingle sets, among documents that ``candidates`` (node, component) connect."""
+    members = candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())
+    members = members.join(sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")), "node")
+    members = tables.stored(members.withColumnRenamed("component", "group"), "candidates")
+    groups = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("size").alias("group_size"))
+    members = tables.joined_to_groups(members, tables.stored(groups, "groups"), "group", "members", members.count())
+    texts = texts.withColumnRenamed("doc_id", "node")
+
+    def linked(dealt: DataFrame) -> DataFrame:
+        found = dealt.join(texts, "node").mapInArrow(_with_sets, "group long, low int, high int, node long, shingles binary")
+        return _grouped(found).mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
+
+    return spanning_group_links(members, SET_BLOCK, linked)
+
+
+def _own_numbers(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, where each row without an id has a number of its own from ``NAMELESS`` on."""
+    texts = tables.told_apart(docs)
+    number = F.when(F.col("doc_id") == tables.NO_ID, F.col("row") + NAMELESS).otherwise(F.col("doc_id"))
+    return texts.select(number.alias("doc_id"), "text")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -212,9 +232,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     ``component_id`` is the smallest id that links of at least ``percent`` per cent similarity reach,
     and ``kept`` marks that document. Null and empty texts and texts without words have no shingles
-    and link with nothing. Rows without an id count as one document of the smallest id.
+    and link with nothing. Each row without an id is a document of its own, after all others in order; a group
+    of such rows alone has no ``component_id``. Beside them, ids must be smaller than ``NAMELESS``.
     """
-    texts = tables.identified(docs)
+    nameless = not docs.where("doc_id is null").isEmpty()
+    texts = _own_numbers(docs) if nameless else tables.identified(docs)
     sketches = tables.stored(
         texts.mapInArrow(_sketched, "doc_id long, n_shingles long, digest binary, signature binary"), "sketches"
     )
@@ -225,31 +247,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("digest", "copies", "first.*")
     )
     sets = tables.stored(sets, "sets")
-    members = components(_candidate_links(sets))
-    members = members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
-    members = members.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SET_BLOCK).alias("blocks"))
-    dealt = (
-        members.join(blocks, "component")
-        .withColumn("pair", _block_pairs(F.col("blocks"), F.col("node")))
-        .select(F.col("node").alias("doc_id"), "component", "pair.*")
-    )
-    links = (
-        dealt.join(texts, "doc_id")
-        .mapInArrow(_with_sets, "component long, low int, high int, doc_id long, shingles binary")
-        .repartition("component", "low", "high")
-        .sortWithinPartitions("component", "low", "high")
-        .mapInArrow(partial(_confirmed, percent=percent), "a long, b long")
-    )
+    links = _confirmed_links(components(_candidate_links(sets)), sets, texts, percent)
     groups = components(links).withColumnRenamed("node", "doc_id")
     classes = sets.join(groups, "doc_id", "left").select(
         "digest", "copies", F.coalesce("component", "doc_id").alias("component_id")
     )
     classes = tables.stored(classes, "classes")
+    shown = lambda name: (F.when(F.col(name) < NAMELESS, F.col(name)) if nameless else F.col(name)).alias(name)
     empty = sketches.where("digest is null").withColumn("component_id", F.col("doc_id"))
     return (
         tables.joined_to_groups(sketches, classes, "digest", "copies", sketches.count())
         .unionByName(empty, allowMissingColumns=True)
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
-        .select(tables.original_id(), "n_shingles", tables.original_id("component_id"), "kept")
+        .select(shown("doc_id"), "n_shingles", shown("component_id"), "kept")
     )
