@@ -10,7 +10,7 @@ from tripmeter.llm.meetings import spanning_group_links
 @pytest.mark.parametrize("classes, most_copies", [(1, 1.5), (3, 40)])
 def test_members_of_a_class_are_connected(spark, classes, most_copies):
     """With one class, as in a group of near copies, each member moves about once."""
-    members = spark.range(200).selectExpr("5L as `group`", "id as node", "1 as size", "200L as group_size")
+    members = spark.range(200).selectExpr("5L as `group`", "id as node", "1 as size", "200L as group_size", "0 as members")
     moved = []
 
     def linked(dealt):

@@ -49,7 +49,7 @@ def made_up_texts(seed: int) -> dict:
     return texts | {5000: texts[100].upper()}
 
 
-@pytest.mark.parametrize("list_block, set_block", [(4096, 1_000_000), (4, 500)])
+@pytest.mark.parametrize("list_block, set_block", [(4096, 1_000_000), (4, 500), (3, 60)])
 def test_equals_brute_force(spark, monkeypatch, list_block, set_block):
     monkeypatch.setattr(near_duplicates, "LIST_BLOCK", list_block)
     monkeypatch.setattr(near_duplicates, "SET_BLOCK", set_block)

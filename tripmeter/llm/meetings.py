@@ -24,6 +24,7 @@ def spanning_group_links(members: DataFrame, block: int, linked: Callable[[DataF
     group's least member. That connects most of a group of near copies and moves each member once.
     Then only members that are still apart from the least one meet all others, block by block.
     """
+    members = members.select("group", "node", "size", "group_size")
     small = members.where(F.col("group_size") <= block)
     small = small.select("group", F.lit(0).alias("low"), F.lit(0).alias("high"), "node")
     large = stored(members.where(F.col("group_size") > block), "large-groups")
