@@ -38,8 +38,8 @@ from tripmeter.llm.text_arrays import LOWER, mixed, slices, text_bytes, word_bou
 SHINGLE_WORDS = 5
 COORDINATES = 64
 MATCHES = 32
-LIST_BLOCK = 2048
-SET_BLOCK = 250_000
+LIST_BLOCK = 4096
+SET_BLOCK = 1_000_000
 NAMELESS = 2**63 - 2**53
 
 _ORDER_CODES = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
