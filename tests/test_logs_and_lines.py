@@ -60,6 +60,16 @@ def test_run_log_table(spark, log_folder):
     assert got == EXPECTED
 
 
+def test_many_small_logs_share_tasks(spark, scratch):
+    for i in range(1000):
+        with open(os.path.join(scratch, f"{i}.log"), "w") as out:
+            out.write("Total time: 7\n" if i else "")
+    files = run_logs.log_files(spark, os.path.join(scratch, "*.log"))
+    assert files.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    table = run_logs.run_log_table(run_logs.read_run_logs(spark, os.path.join(scratch, "*.log")))
+    assert table.where("total_seconds = 7").count() == 999 and table.count() == 1000
+
+
 def test_validation_reasons(spark, log_folder):
     logs_df = run_logs.read_run_logs(spark, os.path.join(log_folder, "*.log"))
     got = {r["file"]: r["reason"] for r in run_stats.run_log_validation(logs_df).collect()}
