@@ -104,6 +104,18 @@ def test_streaming_run_logs_equal_batch(spark, scratch):
     assert _rows(log_stream.read_sweep_summary(spark, summary)) == _rows(run_stats.config_sweep_summary(batch))
 
 
+@pytest.mark.parametrize("start", [log_stream.start_run_log_load, log_stream.start_sweep_summary])
+def test_small_logs_that_wait_are_taken_in_one_batch(spark, scratch, start):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i in range(150):
+        with open(os.path.join(landing, f"{i}.log"), "w", newline="") as out:
+            out.write(LOGS["1.log"])
+    query = start(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [150]
+
+
 def test_imputed_job_writes_a_run_log(spark, scratch):
     write_trip_file(os.path.join(scratch, "data"), "trips_2016_01_0000.csv", EDGE_ROWS)
     pointer = os.path.join(scratch, "dataPath.txt")
