@@ -178,3 +178,12 @@ def test_records_that_break_the_strict_job(spark, scratch):
     write_trip_file(feed_dir, "feed_2016_09_00001.csv", [EDGE_ROWS[0], BAD_START_CASH, EDGE_ROWS[15], NO_START_CREDIT])
     records = files.scan_wellformed_trips(spark, os.path.join(feed_dir, "*.csv"))
     assert sorted(r["line_no"] for r in strict.strict_start_violations(records).collect()) == [3, 5]
+
+
+def test_many_trip_files_are_stacked_with_few_scans(spark, scratch):
+    paths = [write_trip_file(scratch, f"trips_2016_01_{i:04}.csv", EDGE_ROWS[:3]) for i in range(5)]
+    stacked = trip_files.union_trip_files(spark, paths)
+    one = trip_files.scan_raw_trips(spark, paths[0])
+    assert sorted(map(str, stacked.collect())) == sorted(5 * list(map(str, one.collect())))
+    assert stacked._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert trip_files.union_trip_files(spark, paths[:1]).count() == 3
