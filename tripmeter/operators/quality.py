@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmeter.functions import dates, numbers
+from tripmeter.functions.membership import may_match
 from tripmeter.schema import SOURCE_FILE
 
 # The five fields the monthly job reads, with the typed reading each must survive.
@@ -35,9 +36,14 @@ def parse_error_counts(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_trip_rows(raw: DataFrame) -> DataFrame:
-    """Rows occurring more than once (all columns equal, null equal to null), with their count."""
+    """Rows occurring more than once (all columns equal, null equal to null), with their count.
+
+    Hashes are counted first. Only rows whose hash may occur again are shuffled whole and compared.
+    """
     cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    hashes = raw.select(F.xxhash64(*cols).alias("hash")).groupBy("hash").count().where("count > 1")
+    candidates = may_match(raw, F.xxhash64(*cols), hashes.select("hash"))
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def data_quality_by_file(raw: DataFrame) -> DataFrame:
