@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmeter.functions.membership import may_match
 from tripmeter.llm import tables
 from tripmeter.llm.text_arrays import mixed
 
@@ -141,7 +142,9 @@ def known_in_snapshot(incoming: DataFrame, entries: DataFrame, texts: DataFrame)
     old = entries.select("digest", F.col("keep").alias("old"), F.col("group_size").alias("old_size"))
     pairs = tables.stored(passed.join(old, "digest"), "pairs")
     sides = pairs.select("digest", F.explode(F.array("keep_id", "old.doc_id")).alias("doc_id"))
-    found = sides.join(texts, ["doc_id", "digest"]).select("digest", normalised(F.col("text")).alias("text"))
+    # Few texts are compared, so the others are left out before texts are shuffled.
+    wanted = may_match(texts, F.xxhash64("digest"), pairs.select(F.xxhash64("digest")))
+    found = sides.join(wanted, ["doc_id", "digest"]).select("digest", normalised(F.col("text")).alias("text"))
     equal = found.groupBy("digest").agg((F.min("text") == F.max("text")).alias("equal")).where("equal")
     return pairs.join(equal.select("digest"), "digest").select("digest", "old", "old_size")
 
