@@ -116,6 +116,16 @@ def test_small_logs_that_wait_are_taken_in_one_batch(spark, scratch, start):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [150]
 
 
+@pytest.mark.parametrize("start", [trip_stream.start_monthly_cash_totals])
+def test_small_state_is_kept_in_one_part(spark, scratch, start):
+    landing = os.path.join(scratch, "landing")
+    write_trip_file(landing, "a.csv", EDGE_ROWS)
+    query = start(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    states = [state["numShufflePartitions"] for p in query.recentProgress for state in p["stateOperators"]]
+    assert states and set(states) == {1}
+
+
 def test_imputed_job_writes_a_run_log(spark, scratch):
     write_trip_file(os.path.join(scratch, "data"), "trips_2016_01_0000.csv", EDGE_ROWS)
     pointer = os.path.join(scratch, "dataPath.txt")

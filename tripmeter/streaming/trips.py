@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmeter.operators import standard
 from tripmeter.schema import RAW_TRIP_SCHEMA
 from tripmeter.sources.trip_files import CSV_READ_OPTIONS
-from tripmeter.streaming import ANY_AGE
+from tripmeter.streaming import ANY_AGE, small_state_session
 
 
 def trip_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
@@ -44,13 +44,16 @@ def start_monthly_cash_totals(
     files_per_batch: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; each batch overwrites ``result_path`` with the current monthly totals."""
+    """Start the stream; each batch overwrites ``result_path`` with the current monthly totals.
+
+    The stream has a session of its own, with the settings of ``spark`` but made for small state.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(result_path)
 
     writer = (
-        running_monthly_totals(trip_file_stream(spark, folder, files_per_batch))
+        running_monthly_totals(trip_file_stream(small_state_session(spark), folder, files_per_batch))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(publish)
