@@ -116,7 +116,7 @@ def test_small_logs_that_wait_are_taken_in_one_batch(spark, scratch, start):
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [150]
 
 
-@pytest.mark.parametrize("start", [trip_stream.start_monthly_cash_totals])
+@pytest.mark.parametrize("start", [trip_stream.start_monthly_cash_totals, log_stream.start_sweep_summary])
 def test_small_state_is_kept_in_one_part(spark, scratch, start):
     landing = os.path.join(scratch, "landing")
     write_trip_file(landing, "a.csv", EDGE_ROWS)
