@@ -70,6 +70,24 @@ def test_many_small_logs_share_tasks(spark, scratch):
     assert table.where("total_seconds = 7").count() == 999 and table.count() == 1000
 
 
+def test_logs_in_many_folders_are_listed_by_tasks(spark, scratch):
+    # Made-up logs, one of them empty, in more folders than one thread lists.
+    folders = [os.path.join(scratch, f"{i:02}") for i in range(40)]
+    for i, folder in enumerate(folders):
+        os.makedirs(folder)
+        for name in (f"{i}.log", f"{i}.txt"):
+            with open(os.path.join(folder, name), "w") as out:
+                out.write("Total time: 7\n" if i else "")
+    spark.sparkContext.setJobGroup("list-logs", "list logs")
+    logs = run_logs.read_run_logs(spark, folders, "*.log")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("list-logs")
+    got = {r["file"]: r["total_seconds"] for r in run_logs.run_log_table(logs).collect()}
+    assert got == {f"{i}.log": 7.0 if i else None for i in range(40)}
+    with pytest.raises(FileNotFoundError):
+        run_logs.read_run_logs(spark, folders, "*.csv")
+
+
 def test_validation_reasons(spark, log_folder):
     logs_df = run_logs.read_run_logs(spark, os.path.join(log_folder, "*.log"))
     got = {r["file"]: r["reason"] for r in run_stats.run_log_validation(logs_df).collect()}
